@@ -38,8 +38,14 @@ def reservation_report_formatted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, base: str, quote: bool) -> DataFrame:
+    """Header plus data lines in sorted order, numbered from 2.
+
+    The sort is a range-partitioned shuffle, so it stays parallel; the
+    checkpoint fixes the sorted partitions before they are numbered.
+    """
     lines = ops.report_lines(ops.format_report(report_of(Store(spark, base))), quote)
-    return numbered_file_lines(lines.checkpoint(eager=True), RESERVATION_CSV_HEADER)
+    staged = lines.orderBy("line").checkpoint(eager=True)
+    return numbered_file_lines(staged, RESERVATION_CSV_HEADER)
 
 
 def reservation_csv_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -50,3 +56,69 @@ def reservation_csv_lines(spark: SparkSession, base: str) -> DataFrame:
 def reservation_csv_unquoted(spark: SparkSession, base: str) -> DataFrame:
     """The report file's lines exactly as the original report writes them."""
     return _csv_lines(spark, base, quote=False)
+
+
+# Reference SQL (DuckDB dialect) over views named after the store tables, in
+# the shape of the original report statement: all inner joins, nothing summed.
+
+IN_STOCK_NUMERIC_PRODUCTS_SQL = """
+SELECT e.entity_id, e.sku, s.website_id, s.stock_id, s.qty, s.stock_status
+FROM catalog_product_entity e
+JOIN cataloginventory_stock_status s ON s.product_id = e.entity_id
+WHERE s.qty > 0 AND regexp_full_match(e.sku, '[0-9]+')
+"""
+
+RESERVATION_REPORT_SQL = f"""
+WITH p AS ({IN_STOCK_NUMERIC_PRODUCTS_SQL}),
+st AS (
+    SELECT v.value_id, v.entity_id, TRY_CAST(v.value AS INTEGER) AS enabled_status
+    FROM catalog_product_entity_value v
+    WHERE v.backend_type = 'int'
+      AND v.attribute_id = (SELECT a.attribute_id FROM eav_attribute a
+                             WHERE a.entity_type_code = 'catalog_product'
+                               AND a.attribute_code = 'status')
+)
+SELECT p.entity_id, p.website_id, p.stock_id, st.value_id AS status_value_id,
+       r.reservation_id, p.sku, p.qty AS quantity, r.quantity AS reserved_quantity,
+       p.stock_status, st.enabled_status
+FROM p
+JOIN st ON st.entity_id = p.entity_id
+JOIN inventory_reservation r ON r.sku = p.sku
+"""
+
+RESERVATION_REPORT_FORMATTED_SQL = f"""
+WITH r AS ({RESERVATION_REPORT_SQL})
+SELECT sku,
+       format('{{:,}}', CAST(ROUND(quantity, 0) AS BIGINT)) AS quantity,
+       format('{{:,}}', CAST(ROUND(reserved_quantity, 0) AS BIGINT)) AS reserved_quantity,
+       stock_status, enabled_status
+FROM r
+"""
+
+
+def _csv_sql(quoted: bool) -> str:
+    def field(c: str) -> str:
+        text = f"CAST({c} AS VARCHAR)"
+        if not quoted:
+            return f"COALESCE({text}, '')"
+        return (
+            f"CASE WHEN contains({text}, ',') OR contains({text}, '\"') "
+            f"THEN '\"' || replace({text}, '\"', '\"\"') || '\"' "
+            f"ELSE COALESCE({text}, '') END"
+        )
+
+    cells = " || ',' || ".join(
+        field(c)
+        for c in ["sku", "quantity", "reserved_quantity", "stock_status", "enabled_status"]
+    )
+    return f"""
+WITH f AS ({RESERVATION_REPORT_FORMATTED_SQL}),
+lines AS (SELECT {cells} AS line FROM f)
+SELECT 1 AS line_no, '{RESERVATION_CSV_HEADER}' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY line) AS INTEGER), line FROM lines
+"""
+
+
+RESERVATION_CSV_LINES_SQL = _csv_sql(quoted=True)
+RESERVATION_CSV_UNQUOTED_SQL = _csv_sql(quoted=False)
