@@ -206,8 +206,8 @@ def cache_change_log(
     buckets = per_bucket.join(following, ["sku", "_b"], "left").drop("_first_t")
     w = w.join(buckets, ["sku", "_b"], "inner")
     expire_at = F.col("_t") + life
-    superseded = (F.col("_last") > F.struct("_t", "message_id")) | (
-        F.col("_next_first_t") < expire_at
+    superseded = (F.col("_last") > F.struct("_t", "message_id")) | F.coalesce(
+        F.col("_next_first_t") < expire_at, F.lit(False)
     )
     upserts = w.select(
         "message_id", F.lit("upsert").alias("event"), "sku", F.col("inserted_at").alias("event_at")

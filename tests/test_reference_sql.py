@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from mercato.plans import catalog, inventory, orders
-from tests.compare import compare, diff, duck
+from mercato.plans import cache, catalog, inventory, orders
+from tests.compare import JSON_COLUMNS, _parse_base64_json, compare, diff, duck
 
 CASES = {
     "store_table_read": (catalog.store_table_read, catalog.STORE_TABLE_READ_SQL),
@@ -56,8 +56,24 @@ CASES = {
         orders.unknown_sku_order_lines,
         orders.UNKNOWN_SKU_ORDER_LINES_SQL,
     ),
+    "product_messages_decode": (cache.product_messages_decode, cache.PRODUCT_MESSAGES_DECODE_SQL),
+    "product_message_rejects": (cache.product_message_rejects, cache.PRODUCT_MESSAGE_REJECTS_SQL),
+    "product_messages_encode": (cache.product_messages_encode, cache.PRODUCT_MESSAGES_ENCODE_SQL),
+    "cache_snapshot": (cache.cache_snapshot, cache.CACHE_SNAPSHOT_SQL),
+    "cache_change_log": (cache.cache_change_log, cache.CACHE_CHANGE_LOG_SQL),
+    "live_cache_size_hourly": (cache.live_cache_size_hourly, cache.LIVE_CACHE_SIZE_HOURLY_SQL),
+    "stale_cache_entries": (cache.stale_cache_entries, cache.STALE_CACHE_ENTRIES_SQL),
+    "recent_skus": (cache.recent_skus, cache.RECENT_SKUS_SQL),
+    "uncached_recent_skus": (cache.uncached_recent_skus, cache.UNCACHED_RECENT_SKUS_SQL),
+    "cache_warm_products": (cache.cache_warm_products, cache.CACHE_WARM_PRODUCTS_SQL),
+    "read_through_products": (cache.read_through_products, cache.READ_THROUGH_PRODUCTS_SQL),
+    "cache_writebacks": (cache.cache_writebacks, cache.CACHE_WRITEBACKS_SQL),
+    "read_through_stream": (cache.read_through_stream, cache.READ_THROUGH_STREAM_SQL),
+    "request_source_counts": (cache.request_source_counts, cache.REQUEST_SOURCE_COUNTS_SQL),
 }
 
+DECODERS = {"product_messages_encode": {"body": _parse_base64_json}}
+
 SCALES = ["sf0.01", "odd"]
 
 
@@ -66,6 +82,7 @@ SCALES = ["sf0.01", "odd"]
 def test_matches_reference_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)
     query, sql = CASES[name]
-    got, want = compare(query(spark, base), duck(base), sql)
+    decoders = DECODERS.get(name, JSON_COLUMNS)
+    got, want = compare(query(spark, base), duck(base), sql, decoders)
     assert sum(got.values()) == sum(want.values()), diff(got, want)
     assert got == want, diff(got, want)
