@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mercato.plans import cache, catalog, inventory, orders
+from mercato.plans import cache, catalog, inventory, orders, tickets
 from tests.compare import JSON_COLUMNS, _parse_base64_json, compare, diff, duck
 
 CASES = {
@@ -70,6 +70,13 @@ CASES = {
     "cache_writebacks": (cache.cache_writebacks, cache.CACHE_WRITEBACKS_SQL),
     "read_through_stream": (cache.read_through_stream, cache.READ_THROUGH_STREAM_SQL),
     "request_source_counts": (cache.request_source_counts, cache.REQUEST_SOURCE_COUNTS_SQL),
+    "drop_file_classes": (tickets.drop_file_classes, tickets.DROP_FILE_CLASSES_SQL),
+    "ticket_records": (tickets.ticket_records, tickets.TICKET_RECORDS_SQL),
+    "ticket_headers": (tickets.ticket_headers, tickets.TICKET_HEADERS_SQL),
+    "ticket_details": (tickets.ticket_details, tickets.TICKET_DETAILS_SQL),
+    "ticket_rejects": (tickets.ticket_rejects, tickets.TICKET_REJECTS_SQL),
+    "pick_tickets": (tickets.pick_tickets, tickets.PICK_TICKETS_SQL),
+    "ticket_file_summary": (tickets.ticket_file_summary, tickets.TICKET_FILE_SUMMARY_SQL),
 }
 
 DECODERS = {"product_messages_encode": {"body": _parse_base64_json}}
