@@ -49,7 +49,7 @@ def _json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
 
-def decode_product_messages(messages: DataFrame) -> DataFrame:
+def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode queue messages; ``reason`` is null for messages the cache stores.
 
     A repeated ``message_id`` is a repeated delivery and counts once. Checks,
@@ -57,10 +57,11 @@ def decode_product_messages(messages: DataFrame) -> DataFrame:
     object whose keys are case-sensitive, with a string ``Sku``, string or
     null ``Name``/``Description``/``Upc`` and a numeric ``Price`` (missing
     means 0); and a non-null ``Sku``. Price is rounded half away from zero.
+    Streams pass ``dedupe=False`` and resolve repeats in their own state.
     """
-    msgs = messages.select("message_id", "inserted_at", "body").dropDuplicates(
-        ["message_id"]
-    )
+    msgs = messages.select("message_id", "inserted_at", "body")
+    if dedupe:
+        msgs = msgs.dropDuplicates(["message_id"])
     body = F.col("body")
     text = F.when(is_standard_base64(body), F.unbase64(body).cast("string"))
     msgs = msgs.withColumn("_text", text)
@@ -112,8 +113,8 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def encode_product_messages(products: DataFrame) -> DataFrame:
-    """``(sku, body)``: base64 of the UTF-8 JSON product, unbroken."""
+def product_message_body() -> Column:
+    """Base64 of the UTF-8 JSON product with keys Name, Sku, Price, Description, Upc."""
     doc = F.struct(
         F.col("name").alias("Name"),
         F.col("sku").alias("Sku"),
@@ -121,9 +122,12 @@ def encode_product_messages(products: DataFrame) -> DataFrame:
         F.col("description").alias("Description"),
         F.col("upc").alias("Upc"),
     )
-    return products.select(
-        "sku", base64_unbroken(F.encode(json_document(doc), "UTF-8")).alias("body")
-    )
+    return base64_unbroken(F.encode(json_document(doc), "UTF-8"))
+
+
+def encode_product_messages(products: DataFrame) -> DataFrame:
+    """``(sku, body)``: one queue message per product, base64 without breaks."""
+    return products.select("sku", product_message_body().alias("body"))
 
 
 # Snapshots -----------------------------------------------------------------
