@@ -276,7 +276,7 @@ SELECT DISTINCT request_id, requested_at, route_key AS sku
 FROM api_requests WHERE route = 'products'
 """
 
-READ_THROUGH_PRODUCTS_SQL = f"""
+_READ_THROUGH_ANSWERS_SQL = f"""
 WITH req AS ({_PRODUCT_REQUESTS_SQL}),
 w AS ({PRODUCT_MESSAGES_DECODE_SQL}),
 cand AS (
@@ -304,12 +304,17 @@ SELECT request_id, sku, requested_at,
 FROM a
 """
 
+READ_THROUGH_PRODUCTS_SQL = f"""
+SELECT request_id, sku, source, name, price, description, upc
+FROM ({_READ_THROUGH_ANSWERS_SQL})
+"""
+
 CACHE_WRITEBACKS_SQL = f"""
 SELECT request_id, sku, requested_at AS written_at, name, price, description, upc
-FROM ({READ_THROUGH_PRODUCTS_SQL}) WHERE source = 'catalog'
+FROM ({_READ_THROUGH_ANSWERS_SQL}) WHERE source = 'catalog'
 """
 
-READ_THROUGH_STREAM_SQL = f"""
+_CLOSED_LOOP_ANSWERS_SQL = f"""
 WITH RECURSIVE cat AS ({PRODUCT_CATALOG_SQL}),
 req AS ({_PRODUCT_REQUESTS_SQL}),
 known AS (
@@ -332,7 +337,15 @@ FROM req r LEFT JOIN walk w ON w.request_id = r.request_id
 LEFT JOIN cat c ON c.sku = r.sku
 """
 
+READ_THROUGH_STREAM_SQL = f"""
+SELECT request_id, sku, source, name, price, description, upc
+FROM ({_CLOSED_LOOP_ANSWERS_SQL})
+"""
+
 REQUEST_SOURCE_COUNTS_SQL = f"""
 SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, source, COUNT(*) AS requests
-FROM ({READ_THROUGH_STREAM_SQL}) GROUP BY ALL
+FROM ({_CLOSED_LOOP_ANSWERS_SQL}) GROUP BY ALL
 """
+
+# The cache at the end of the queue: the snapshot at its newest insert time.
+CACHE_AT_QUEUE_END_SQL = _snapshot_sql("(SELECT max(inserted_at) FROM cache_messages)")

@@ -19,6 +19,10 @@ from mercato.session import scratch_path
 from mercato.sources.store import Store
 from mercato.streaming.cache import current_cache, start_product_cache
 from mercato.streaming.lookups import start_product_lookups
+from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
+from mercato.operators.export import ticket_json
+from mercato.operators.tickets import assemble_pick_tickets
+from mercato.sinks.delivery import deliver, folder_sender
 
 
 def table_stream(spark: SparkSession, base: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,3 +82,34 @@ def product_lookup_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/answers").select(
         "request_id", "sku", "source", "name", "price", "description", "upc"
     )
+
+
+def _run_tickets(spark: SparkSession, base: str, send: bool) -> TicketTables:
+    run = scratch_path(spark, "pick-tickets")
+    tables = TicketTables(run)
+    sender = folder_sender(f"{run}/outbox") if send else None
+    query = start_ticket_stream(table_stream(spark, base, "pick_ticket_files"), tables, sender)
+    query.awaitTermination()
+    return tables
+
+
+def ticket_file_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets of every ticket file the stream consumed."""
+    return consumed_tickets(spark, _run_tickets(spark, base, send=False))
+
+
+def pick_ticket_upload_job(spark: SparkSession, base: str) -> DataFrame:
+    """Consume the folder, send every ticket, return the bodies sent.
+
+    Tickets go to a folder-drop sender under the shared checkpoint folder;
+    send outcomes are in the run's outcome table.
+    """
+    tables = _run_tickets(spark, base, send=True)
+    return ticket_json(consumed_tickets(spark, tables))
+
+
+def ticket_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Send every ticket of the readable files; one outcome per ticket."""
+    outbox = scratch_path(spark, "ticket-outbox")
+    bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
+    return deliver(bodies, folder_sender(outbox))
