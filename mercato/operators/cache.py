@@ -386,21 +386,32 @@ def cache_writebacks(answers: DataFrame) -> DataFrame:
     )
 
 
-def _closed_loop_sources(lifetime_micros: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_t", "request_id"], kind="mergesort")
-        times = pdf["_t"].to_numpy()
-        hits = []
-        expires = None
-        for t in times:
-            if expires is not None and t < expires:
-                hits.append("cache")
-            else:
-                hits.append("catalog")
-                expires = t + lifetime_micros
-        return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "source": hits})
+def _closed_loop_scan(lifetime_micros: int):
+    """Evaluate the fill-and-hit recurrence over rows sorted by (sku, time, id).
 
-    return run
+    Batches arrive in that order, so one SKU may span several batches; the
+    current SKU and its entry's expiry carry over from batch to batch. Memory
+    stays at one Arrow batch whatever the size of a SKU's history.
+    """
+
+    def scan(batches):
+        current_sku = None
+        expires = None
+        for pdf in batches:
+            skus = pdf["sku"].to_numpy()
+            times = pdf["_t"].to_numpy()
+            sources = []
+            for sku, t in zip(skus, times):
+                if sku != current_sku:
+                    current_sku, expires = sku, None
+                if expires is not None and t < expires:
+                    sources.append("cache")
+                else:
+                    sources.append("catalog")
+                    expires = t + lifetime_micros
+            yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "source": sources})
+
+    return scan
 
 
 def closed_loop_read_through(
@@ -414,9 +425,11 @@ def closed_loop_read_through(
     SKU's entry; otherwise it is answered from the catalog and stores an entry
     expiring ``lifetime`` later. Hits never extend it; unknown SKUs are
     'not_found' and store nothing. Whether a request hits depends on which
-    earlier ones missed, a recurrence over each SKU's requests in time order,
-    evaluated per SKU with a grouped pandas function over just
-    ``(request_id, time)``; unknown SKUs never reach it.
+    earlier ones missed: a recurrence over each SKU's requests in time order.
+    Known requests are hash-partitioned by SKU and sorted within partitions
+    by ``(sku, time, request_id)``; a pandas scan then walks the sorted Arrow
+    batches carrying one SKU's state, so no SKU's history is ever held in
+    memory at once. Unknown SKUs never reach Python.
     """
     base = requests.select("request_id", "sku", "requested_at")
     cat = catalog.select(
@@ -424,11 +437,14 @@ def closed_loop_read_through(
         F.struct(*[F.col(c) for c in PRODUCT_FIELDS]).alias("_cat"),
     )
     with_cat = base.join(cat, base["sku"] == cat["_cat_sku"], "left")
-    known = with_cat.where(F.col("_cat_sku").isNotNull()).select(
-        "sku", "request_id", _micros("requested_at").alias("_t")
-    )
-    sources = known.groupBy("sku").applyInPandas(
-        _closed_loop_sources(lifetime_micros), "request_id long, source string"
+    known = (
+        with_cat.where(F.col("_cat_sku").isNotNull())
+        .select("sku", "request_id", _micros("requested_at").alias("_t"))
+        .repartition("sku")
+        .sortWithinPartitions("sku", "_t", "request_id")
+    )
+    sources = known.mapInPandas(
+        _closed_loop_scan(lifetime_micros), "request_id long, source string"
     )
     out = with_cat.join(sources, "request_id", "left")
     return out.select(
