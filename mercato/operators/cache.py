@@ -58,39 +58,48 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     null ``Name``/``Description``/``Upc`` and a numeric ``Price`` (missing
     means 0); and a non-null ``Sku``. Price is rounded half away from zero.
     Streams pass ``dedupe=False`` and resolve repeats in their own state.
+
+    Each stage is its own projection, so the regex test, the decoding, the
+    JSON parse and the per-key type lookups each run once per message.
     """
     msgs = messages.select("message_id", "inserted_at", "body")
     if dedupe:
         msgs = msgs.dropDuplicates(["message_id"])
-    body = F.col("body")
-    text = F.when(is_standard_base64(body), F.unbase64(body).cast("string"))
-    msgs = msgs.withColumn("_text", text)
+    msgs = msgs.withColumn("_b64", is_standard_base64("body"))
+    msgs = msgs.withColumn("_text", F.when(F.col("_b64"), F.unbase64("body").cast("string")))
+    msgs = msgs.withColumn("_utf8", F.is_valid_utf8("_text"))
+    msgs = msgs.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json("_text")))
+    v = F.col("_v")
     msgs = msgs.withColumn(
-        "_v", F.when(F.is_valid_utf8("_text"), F.try_parse_json("_text"))
+        "_types",
+        F.struct(
+            F.schema_of_variant(v).alias("root"),
+            *[_json_type(v, k).alias(k) for k in ("Sku", "Name", "Description", "Upc", "Price")],
+        ),
+    )
+    t = F.col("_types")
+
+    def absent_or(key: str, *allowed: str) -> Column:
+        return t[key].isNull() | t[key].isin(*allowed)
+
+    well_typed = (
+        t["root"].startswith("OBJECT")
+        & absent_or("Name", "STRING", "VOID")
+        & absent_or("Description", "STRING", "VOID")
+        & absent_or("Upc", "STRING", "VOID")
+        & absent_or("Sku", "STRING", "VOID")
+        & (t["Price"].isNull() | t["Price"].rlike(_NUMBER_TYPE))
     )
-    v = F.col("_v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    string_ok = F.lit(True)
-    for key in ("Name", "Description", "Upc"):
-        t = _json_type(v, key)
-        string_ok = string_ok & (t.isNull() | t.isin("STRING", "VOID"))
-    sku_t = _json_type(v, "Sku")
-    sku_ok = sku_t.isNull() | sku_t.isin("STRING", "VOID")
-    price_t = _json_type(v, "Price")
-    price_ok = price_t.isNull() | price_t.rlike(_NUMBER_TYPE)
     reason = (
-        F.when(body.isNull(), F.lit("null_body"))
-        .when(~is_standard_base64(body), F.lit("bad_base64"))
-        .when(~F.is_valid_utf8("_text"), F.lit("bad_utf8"))
-        .when(
-            v.isNull() | ~is_object | ~string_ok | ~sku_ok | ~price_ok,
-            F.lit("bad_json"),
-        )
-        .when(sku_t.isNull() | (sku_t == "VOID"), F.lit("no_sku"))
-    )
-    price = F.when(
-        price_t.isNull(), F.lit(0).cast("decimal(20,2)")
-    ).otherwise(money(F.try_variant_get(v, "$.Price", "decimal(38,18)")))
+        F.when(F.col("body").isNull(), F.lit("null_body"))
+        .when(~F.col("_b64"), F.lit("bad_base64"))
+        .when(~F.col("_utf8"), F.lit("bad_utf8"))
+        .when(v.isNull() | ~well_typed, F.lit("bad_json"))
+        .when(t["Sku"].isNull() | (t["Sku"] == "VOID"), F.lit("no_sku"))
+    )
+    price = F.when(t["Price"].isNull(), F.lit(0).cast("decimal(20,2)")).otherwise(
+        money(F.try_variant_get(v, "$.Price", "decimal(38,18)"))
+    )
     return msgs.select(
         "message_id",
         "inserted_at",

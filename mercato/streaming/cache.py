@@ -55,59 +55,45 @@ def _cache_updates(lifetime_us: int):
     ) -> Iterator[pd.DataFrame]:
         (sku,) = key
         if state.hasTimedOut:
-            held = state.get
-            written_us, message_id, expires_us, _, name, price, desc, upc = held
+            written_us, message_id, expires_us, _, name, price, desc, upc = state.get
             yield pd.DataFrame(
-                [["expire", sku, message_id, expires_us, written_us, expires_us,
-                  name, price, desc, upc]],
+                [["expire", sku, message_id, expires_us, written_us, expires_us, name, price, desc, upc]],
                 columns=_EVENT_COLUMNS,
             )
             # Keep the key as a tombstone so older late writes stay ignored.
             state.update((written_us, message_id, expires_us, False, name, price, desc, upc))
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["_t", "message_id"], kind="mergesort")
-        if state.exists:
-            held_t, held_id = state.get[0], state.get[1]
-            newer = (rows["_t"] > held_t) | ((rows["_t"] == held_t) & (rows["message_id"] > held_id))
-            rows = rows[newer]
-        rows = rows.drop_duplicates("message_id")
-        if rows.empty:
+        rows = []
+        for pdf in batches:
+            rows.extend(
+                zip(
+                    pdf["_t"].tolist(),
+                    pdf["message_id"].tolist(),
+                    pdf["name"].tolist(),
+                    pdf["price"].tolist(),
+                    pdf["description"].tolist(),
+                    pdf["upc"].tolist(),
+                )
+            )
+        rows.sort(key=lambda r: (r[0], r[1]))
+        held = (state.get[0], state.get[1]) if state.exists else None
+        events, seen = [], set()
+        for t, mid, name, price, desc, upc in rows:
+            if (held is not None and (t, mid) <= held) or mid in seen:
+                continue
+            seen.add(mid)
+            events.append(["upsert", sku, mid, t, t, t + lifetime_us, name, price, desc, upc])
+        if not events:
             return
-        events = pd.DataFrame(
-            {
-                "event": "upsert",
-                "sku": sku,
-                "message_id": rows["message_id"].to_numpy(),
-                "event_us": rows["_t"].to_numpy(),
-                "written_us": rows["_t"].to_numpy(),
-                "expires_us": rows["_t"].to_numpy() + lifetime_us,
-                "name": rows["name"].to_numpy(),
-                "price": rows["price"].to_numpy(),
-                "description": rows["description"].to_numpy(),
-                "upc": rows["upc"].to_numpy(),
-            },
-            columns=_EVENT_COLUMNS,
-        )
-        last = rows.iloc[-1]
-        expires_us = int(last["_t"]) + lifetime_us
-        watermark_ms = state.getCurrentWatermarkMs()
-        live = expires_us // 1000 > watermark_ms
-        state.update(
-            (int(last["_t"]), last["message_id"], expires_us, live,
-             last["name"], last["price"], last["description"], last["upc"])
-        )
+        last = events[-1]
+        written_us, mid, expires_us = last[4], last[2], last[5]
+        live = expires_us // 1000 > state.getCurrentWatermarkMs()
+        state.update((written_us, mid, expires_us, live, last[6], last[7], last[8], last[9]))
         if live:
             state.setTimeoutTimestamp(expires_us // 1000)
         else:
-            events = pd.concat(
-                [events, pd.DataFrame([["expire", sku, last["message_id"], expires_us,
-                                        int(last["_t"]), expires_us, last["name"], last["price"],
-                                        last["description"], last["upc"]]],
-                                      columns=_EVENT_COLUMNS)],
-                ignore_index=True,
-            )
-        yield events
+            events.append(["expire", sku, mid, expires_us, written_us, expires_us, *last[6:]])
+        yield pd.DataFrame(events, columns=_EVENT_COLUMNS)
 
     return update
 
