@@ -395,50 +395,141 @@ def cache_writebacks(answers: DataFrame) -> DataFrame:
     )
 
 
-def _closed_loop_scan(lifetime_micros: int):
-    """Evaluate the fill-and-hit recurrence over rows sorted by (sku, time, id).
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-    Batches arrive in that order, so one SKU may span several batches; the
-    current SKU and its entry's expiry carry over from batch to batch. Memory
-    stays at one Arrow batch whatever the size of a SKU's history.
+
+def _segments(batches):
+    """Yield ``(sku, chunk, frame)`` runs from batches sorted by (sku, chunk, ...).
+
+    A run may span batches; it is yielded once complete.
     """
+    pending = []
+    key = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = list(zip(pdf["sku"].tolist(), pdf["_c"].tolist()))
+        start = 0
+        for i in range(1, len(keys) + 1):
+            if i == len(keys) or keys[i] != keys[start]:
+                if key is not None and keys[start] != key:
+                    yield key, pd.concat(pending, ignore_index=True)
+                    pending = []
+                key = keys[start]
+                pending.append(pdf.iloc[start:i])
+                start = i
+    if pending:
+        yield key, pd.concat(pending, ignore_index=True)
+
+
+def _chunk_exits(lifetime_micros: int, chunk_micros: int):
+    """Pass A: per (SKU, chunk), the exit expiry for each possible entry point.
+
+    Whatever expiry enters a chunk lies before ``chunk start + lifetime``, so
+    the chunk's first refill is one of the requests in that opening window or
+    the first request after it. For each such candidate the chain of refills
+    it starts is followed to the chunk's end (``next`` pointers by two
+    pointers, then a reverse pass), giving the expiry the chunk hands on.
+    """
+
+    def run(batches):
+        for (sku, chunk), seg in _segments(batches):
+            times = seg["_t"].tolist()
+            n = len(times)
+            nxt = [n] * n
+            j = 0
+            for i in range(n):
+                while j < n and times[j] < times[i] + lifetime_micros:
+                    j += 1
+                nxt[i] = j
+            last = list(range(n))
+            for i in range(n - 1, -1, -1):
+                if nxt[i] < n:
+                    last[i] = last[nxt[i]]
+            window_end = chunk * chunk_micros + lifetime_micros
+            cands = [i for i in range(n) if times[i] < window_end]
+            after = next((i for i in range(n) if times[i] >= window_end), None)
+            if after is not None:
+                cands.append(after)
+            yield pd.DataFrame(
+                {
+                    "sku": sku,
+                    "_c": chunk,
+                    "_t": [times[i] for i in cands],
+                    "request_id": [seg["request_id"].iat[i] for i in cands],
+                    "_exit": [times[last[i]] + lifetime_micros for i in cands],
+                }
+            )
+
+    return run
+
 
-    def scan(batches):
-        current_sku = None
-        expires = None
-        for pdf in batches:
-            skus = pdf["sku"].to_numpy()
-            times = pdf["_t"].to_numpy()
+def _chunk_entries(batches):
+    """Pass B: per SKU, walk the chunks in order and fix each one's entry expiry.
+
+    Only candidate rows take part (a small share of the requests when chunks
+    are much longer than the lifetime).
+    """
+    sku_now, expires = None, None
+    out_sku, out_chunk, out_entry = [], [], []
+    for (sku, chunk), seg in _segments(batches):
+        if sku != sku_now:
+            sku_now, expires = sku, None
+        out_sku.append(sku)
+        out_chunk.append(chunk)
+        out_entry.append(expires)
+        times, exits = seg["_t"].tolist(), seg["_exit"].tolist()
+        for t, exit_expiry in zip(times, exits):
+            if expires is None or t >= expires:
+                expires = exit_expiry
+                break
+    if out_sku:
+        yield pd.DataFrame({"sku": out_sku, "_c": out_chunk, "_entry": out_entry})
+
+
+def _chunk_answers(lifetime_micros: int):
+    """Pass C: replay every chunk from its entry expiry; one source per request."""
+
+    def run(batches):
+        for _, seg in _segments(batches):
+            entry = seg["_entry"].iat[0]
+            expires = None if pd.isna(entry) else int(entry)
             sources = []
-            for sku, t in zip(skus, times):
-                if sku != current_sku:
-                    current_sku, expires = sku, None
+            for t in seg["_t"].tolist():
                 if expires is not None and t < expires:
                     sources.append("cache")
                 else:
                     sources.append("catalog")
                     expires = t + lifetime_micros
-            yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "source": sources})
+            yield pd.DataFrame({"request_id": seg["request_id"].to_numpy(), "source": sources})
 
-    return scan
+    return run
 
 
 def closed_loop_read_through(
     requests: DataFrame,
     catalog: DataFrame,
     lifetime_micros: int = CACHE_LIFETIME_MICROS,
+    chunk_micros: int = 30 * MICROS_PER_DAY,
 ) -> DataFrame:
     """Read-through where catalog answers fill the cache (the cache starts empty).
 
     A request of a known SKU hits when it comes before the expiry of the
     SKU's entry; otherwise it is answered from the catalog and stores an entry
     expiring ``lifetime`` later. Hits never extend it; unknown SKUs are
-    'not_found' and store nothing. Whether a request hits depends on which
-    earlier ones missed: a recurrence over each SKU's requests in time order.
-    Known requests are hash-partitioned by SKU and sorted within partitions
-    by ``(sku, time, request_id)``; a pandas scan then walks the sorted Arrow
-    batches carrying one SKU's state, so no SKU's history is ever held in
-    memory at once. Unknown SKUs never reach Python.
+    'not_found' and store nothing.
+
+    Whether a request hits depends on which earlier ones missed, a recurrence
+    along each SKU's requests. To keep a hot SKU from landing in one task,
+    its history is cut into chunks of ``chunk_micros`` and solved in three
+    passes: every (SKU, chunk) in parallel works out the expiry it hands on
+    for each possible entry point; one short sequential walk per SKU over
+    those entry points (requests in each chunk's opening lifetime) fixes the
+    expiry entering every chunk; every chunk then replays in parallel from
+    its entry expiry. Each pass is a hash repartition plus a sort within
+    partitions feeding ``mapInPandas``, which streams through sorted Arrow
+    batches, so no group is ever gathered in memory. Unknown SKUs never
+    reach Python.
     """
     base = requests.select("request_id", "sku", "requested_at")
     cat = catalog.select(
@@ -446,16 +537,33 @@ def closed_loop_read_through(
         F.struct(*[F.col(c) for c in PRODUCT_FIELDS]).alias("_cat"),
     )
     with_cat = base.join(cat, base["sku"] == cat["_cat_sku"], "left")
-    known = (
-        with_cat.where(F.col("_cat_sku").isNotNull())
-        .select("sku", "request_id", _micros("requested_at").alias("_t"))
-        .repartition("sku")
-        .sortWithinPartitions("sku", "_t", "request_id")
-    )
-    sources = known.mapInPandas(
-        _closed_loop_scan(lifetime_micros), "request_id long, source string"
-    )
-    out = with_cat.join(sources, "request_id", "left")
+    known = with_cat.where(F.col("_cat_sku").isNotNull()).select(
+        "sku",
+        "request_id",
+        _micros("requested_at").alias("_t"),
+        F.floor(_micros("requested_at") / F.lit(chunk_micros)).alias("_c"),
+    )
+    order = ["sku", "_c", "_t", "request_id"]
+    exits = (
+        known.repartition("sku", "_c")
+        .sortWithinPartitions(*order)
+        .mapInPandas(
+            _chunk_exits(lifetime_micros, chunk_micros),
+            "sku string, _c long, _t long, request_id long, _exit long",
+        )
+    )
+    entries = (
+        exits.repartition("sku")
+        .sortWithinPartitions(*order)
+        .mapInPandas(_chunk_entries, "sku string, _c long, _entry long")
+    )
+    replay = (
+        known.join(entries, ["sku", "_c"], "inner")
+        .repartition("sku", "_c")
+        .sortWithinPartitions(*order)
+        .mapInPandas(_chunk_answers(lifetime_micros), "request_id long, source string")
+    )
+    out = with_cat.join(replay, "request_id", "left")
     return out.select(
         "request_id",
         "sku",

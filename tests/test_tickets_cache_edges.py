@@ -260,3 +260,46 @@ def test_live_entries_per_hour(spark):
     counts = {int((r.hour - start).total_seconds() // 3600): r.live_entries for r in rows}
     assert len(counts) == 41
     assert counts[0] == 0 and counts[1] == 2 and counts[36] == 2 and counts[37] == 0
+
+
+def _sequential_sources(requests, known, lifetime_h=36):
+    """Brute force: walk each SKU's requests in time order."""
+    out, expires = {}, {}
+    for rid, t, sku in sorted(requests, key=lambda r: (r[2], r[1], r[0])):
+        if sku not in known:
+            out[rid] = "not_found"
+        elif sku in expires and t < expires[sku]:
+            out[rid] = "cache"
+        else:
+            out[rid] = "catalog"
+            expires[sku] = t + timedelta(hours=lifetime_h)
+    return out
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 24 * 12), st.sampled_from(["S1", "S2", "S3", "S9"])),
+        min_size=1,
+        max_size=60,
+    ),
+    st.sampled_from([5, 24, 80, 30 * 24]),
+)
+def test_chunked_closed_loop_equals_sequential(spark, events, chunk_hours):
+    requests = [(i, START + timedelta(hours=h, minutes=i % 7), sku) for i, (h, sku) in enumerate(events)]
+    catalog = spark.createDataFrame(
+        [(s, "n", Decimal("1.00"), None, None) for s in ("S1", "S2", "S3")],
+        "sku string, name string, price decimal(20,2), description string, upc string",
+    )
+    reqs = spark.createDataFrame(requests, "request_id long, requested_at timestamp, sku string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {
+            r.request_id: r.source
+            for r in cache_ops.closed_loop_read_through(
+                reqs, catalog, chunk_micros=chunk_hours * 3_600_000_000
+            ).collect()
+        }
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == _sequential_sources(requests, {"S1", "S2", "S3"})
