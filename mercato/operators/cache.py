@@ -398,28 +398,38 @@ def cache_writebacks(answers: DataFrame) -> DataFrame:
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _segments(batches):
-    """Yield ``(sku, chunk, frame)`` runs from batches sorted by (sku, chunk, ...).
+def _runs(batches, columns):
+    """Runs of equal ``(sku, _c)`` from batches sorted by (sku, _c, ...).
 
-    A run may span batches; it is yielded once complete.
+    Yields ``(key, {column: list})`` per run, and ``(None, None)`` at every
+    batch boundary so callers can emit output batch by batch. A run that
+    continues into the next batch is carried over, so runs arrive whole while
+    memory stays at about one batch.
     """
-    pending = []
-    key = None
+    carry_key, carry = None, None
     for pdf in batches:
         if pdf.empty:
             continue
-        keys = list(zip(pdf["sku"].tolist(), pdf["_c"].tolist()))
-        start = 0
-        for i in range(1, len(keys) + 1):
-            if i == len(keys) or keys[i] != keys[start]:
-                if key is not None and keys[start] != key:
-                    yield key, pd.concat(pending, ignore_index=True)
-                    pending = []
-                key = keys[start]
-                pending.append(pdf.iloc[start:i])
-                start = i
-    if pending:
-        yield key, pd.concat(pending, ignore_index=True)
+        data = {c: pdf[c].tolist() for c in columns}
+        skus, chunks = pdf["sku"].tolist(), pdf["_c"].tolist()
+        n, start = len(skus), 0
+        for i in range(1, n + 1):
+            if i < n and skus[i] == skus[start] and chunks[i] == chunks[start]:
+                continue
+            key = (skus[start], chunks[start])
+            part = {c: v[start:i] for c, v in data.items()}
+            if key == carry_key:
+                for c in columns:
+                    carry[c].extend(part[c])
+            else:
+                if carry_key is not None:
+                    yield carry_key, carry
+                carry_key, carry = key, part
+            start = i
+        yield None, None
+    if carry_key is not None:
+        yield carry_key, carry
+        yield None, None
 
 
 def _chunk_exits(lifetime_micros: int, chunk_micros: int):
@@ -433,11 +443,17 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
     """
 
     def run(batches):
-        for (sku, chunk), seg in _segments(batches):
-            times = seg["_t"].tolist()
+        out = {"sku": [], "_c": [], "_t": [], "request_id": [], "_exit": []}
+        for key, seg in _runs(batches, ["_t", "request_id"]):
+            if key is None:
+                if out["sku"]:
+                    yield pd.DataFrame(out)
+                    out = {c: [] for c in out}
+                continue
+            sku, chunk = key
+            times, ids = seg["_t"], seg["request_id"]
             n = len(times)
-            nxt = [n] * n
-            j = 0
+            nxt, j = [n] * n, 0
             for i in range(n):
                 while j < n and times[j] < times[i] + lifetime_micros:
                     j += 1
@@ -448,18 +464,14 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
                     last[i] = last[nxt[i]]
             window_end = chunk * chunk_micros + lifetime_micros
             cands = [i for i in range(n) if times[i] < window_end]
-            after = next((i for i in range(n) if times[i] >= window_end), None)
-            if after is not None:
-                cands.append(after)
-            yield pd.DataFrame(
-                {
-                    "sku": sku,
-                    "_c": chunk,
-                    "_t": [times[i] for i in cands],
-                    "request_id": [seg["request_id"].iat[i] for i in cands],
-                    "_exit": [times[last[i]] + lifetime_micros for i in cands],
-                }
-            )
+            if len(cands) < n:
+                cands.append(len(cands))
+            for i in cands:
+                out["sku"].append(sku)
+                out["_c"].append(chunk)
+                out["_t"].append(times[i])
+                out["request_id"].append(ids[i])
+                out["_exit"].append(times[last[i]] + lifetime_micros)
 
     return run
 
@@ -471,37 +483,45 @@ def _chunk_entries(batches):
     are much longer than the lifetime).
     """
     sku_now, expires = None, None
-    out_sku, out_chunk, out_entry = [], [], []
-    for (sku, chunk), seg in _segments(batches):
+    out = {"sku": [], "_c": [], "_entry": []}
+    for key, seg in _runs(batches, ["_t", "_exit"]):
+        if key is None:
+            if out["sku"]:
+                yield pd.DataFrame(out).astype({"_entry": "Int64"})
+                out = {c: [] for c in out}
+            continue
+        sku, chunk = key
         if sku != sku_now:
             sku_now, expires = sku, None
-        out_sku.append(sku)
-        out_chunk.append(chunk)
-        out_entry.append(expires)
-        times, exits = seg["_t"].tolist(), seg["_exit"].tolist()
-        for t, exit_expiry in zip(times, exits):
+        out["sku"].append(sku)
+        out["_c"].append(chunk)
+        out["_entry"].append(expires)
+        for t, exit_expiry in zip(seg["_t"], seg["_exit"]):
             if expires is None or t >= expires:
                 expires = exit_expiry
                 break
-    if out_sku:
-        yield pd.DataFrame({"sku": out_sku, "_c": out_chunk, "_entry": out_entry})
 
 
 def _chunk_answers(lifetime_micros: int):
     """Pass C: replay every chunk from its entry expiry; one source per request."""
 
     def run(batches):
-        for _, seg in _segments(batches):
-            entry = seg["_entry"].iat[0]
-            expires = None if pd.isna(entry) else int(entry)
-            sources = []
-            for t in seg["_t"].tolist():
+        out = {"request_id": [], "source": []}
+        for key, seg in _runs(batches, ["_t", "request_id", "_entry"]):
+            if key is None:
+                if out["request_id"]:
+                    yield pd.DataFrame(out)
+                    out = {c: [] for c in out}
+                continue
+            entry = seg["_entry"][0]
+            expires = None if entry is None or pd.isna(entry) else int(entry)
+            for t, rid in zip(seg["_t"], seg["request_id"]):
                 if expires is not None and t < expires:
-                    sources.append("cache")
+                    out["source"].append("cache")
                 else:
-                    sources.append("catalog")
+                    out["source"].append("catalog")
                     expires = t + lifetime_micros
-            yield pd.DataFrame({"request_id": seg["request_id"].to_numpy(), "source": sources})
+                out["request_id"].append(rid)
 
     return run
 
