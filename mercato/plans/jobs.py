@@ -22,7 +22,7 @@ from mercato.plans.orders import assembled_orders, order_lookup_with_bodies
 from mercato.plans.cache import WARM_LINES, warm_products_of
 from mercato.functions.columns import timestamp_utc
 from mercato.schemas import RESERVATION_CSV_HEADER
-from mercato.session import checkpoint_root
+from mercato.session import checkpoint_root, checkpointed
 from mercato.sinks.files import number_lines, write_single_csv
 from mercato.sources.store import Store
 
@@ -59,7 +59,7 @@ def build_order_documents(store: Store, documents_out: str, rejects_out: str) ->
     Every paid order is assembled once and checkpointed, then split: orders
     without reasons become documents, the others one reject row per reason.
     """
-    assembled = assembled_orders(store).checkpoint(eager=True)
+    assembled = checkpointed(assembled_orders(store))
     order_ops.documents_of(assembled).write.mode("overwrite").parquet(documents_out)
     order_ops.rejects_of(assembled).write.mode("overwrite").parquet(rejects_out)
     return store.spark.read.parquet(documents_out)
@@ -95,7 +95,7 @@ def write_reservation_report(store: Store, out: str, quote: bool = True) -> Data
     """
     spark = store.spark
     lines = inventory_ops.report_lines(inventory_ops.format_report(report_of(store)), quote)
-    staged = lines.orderBy("line").checkpoint(eager=True)
+    staged = checkpointed(lines.orderBy("line"))
     write_single_csv(staged.coalesce(1), RESERVATION_CSV_HEADER, out)
     written = spark.read.text(out).select(F.col("value").alias("line"))
     return number_lines(written, first=1)
@@ -121,7 +121,7 @@ def warm_cache(
     ``(sku, body)`` pairs are returned.
     """
     messages = cache_ops.encode_product_messages(warm_products_of(store, at, n))
-    messages = messages.checkpoint(eager=True)
+    messages = checkpointed(messages)
     queued = messages.select(
         F.concat(F.lit("warm-"), F.sha2(F.concat_ws("|", F.lit(at.isoformat()), "sku"), 256)).alias(
             "message_id"
