@@ -77,3 +77,44 @@ class Store:
         if name in STORE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def read_store_table_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one store table straight from the shop database over JDBC.
+
+    Columns are read with their declared types (``customSchema``, local
+    date-times as ``timestamp_ntz``) and checked like the Parquet form. With
+    ``partition_column`` and bounds, Spark opens ``num_partitions`` parallel
+    range reads on that integer key (usually the table's id) instead of one
+    connection pulling the whole table.
+    """
+    declared = STORE_SCHEMAS[table]
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields)
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("customSchema", custom)
+        .option("preferTimestampNTZ", "true")
+    )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    df = reader.load().select(*declared.fieldNames())
+    check_schema(table, df.schema, declared)
+    return df
