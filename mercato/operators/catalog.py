@@ -41,7 +41,9 @@ def resolve_attributes(
     metadata: its size is bounded by the store's schema, not by data volume.
     """
     spark = eav_attribute.sparkSession
-    wanted = spark.createDataFrame([(c,) for c in codes], "attribute_code string")
+    wanted = spark.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in codes])).alias("attribute_code")
+    )
     defined = (
         eav_attribute.where(F.col("entity_type_code") == F.lit(entity_type))
         .where(F.col("attribute_code").isin(list(codes)))

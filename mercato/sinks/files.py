@@ -37,30 +37,19 @@ def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
 
 def numbered_file_lines(lines: DataFrame, header: str) -> DataFrame:
     """Header as line 1, then the data lines numbered from 2."""
-    spark = lines.sparkSession
-    head = spark.createDataFrame([(1, header)], "line_no int, line string")
+    head = lines.sparkSession.range(1).select(
+        F.lit(1).alias("line_no"), F.lit(header).alias("line")
+    )
     return head.unionByName(number_lines(lines, first=2))
 
 
-def write_single_csv(lines: DataFrame, header: str, path: str) -> None:
-    """Write pre-rendered lines as one UTF-8 CSV file under ``path``.
+def write_single_text_file(numbered: DataFrame, path: str) -> None:
+    """Write ``(line_no, line)`` rows as one UTF-8 text file under ``path``.
 
-    The lines are already CSV text, so the writer's own quoting is off; the
-    header comes from the writer, which emits it even for an empty report.
-    Only the final write runs as one task (the file is one stream); all
-    upstream work stays parallel behind the ``repartition(1)`` shuffle.
-    The previous content of ``path`` is replaced.
+    ``numbered`` comes from :func:`numbered_file_lines` over checkpointed
+    lines, so its partitions are already in line order (header first);
+    ``coalesce(1)`` concatenates them in that order without a sort. Only this
+    final write is one task (a file is one stream); rendering, sorting and
+    numbering stayed parallel. The previous content of ``path`` is replaced.
     """
-    (
-        lines.select(F.col("line").alias(header))
-        .repartition(1)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+    numbered.coalesce(1).select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
