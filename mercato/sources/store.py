@@ -42,14 +42,22 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
 
 
+# Paths whose stored schema matched the declaration, per application. A path is
+# checked once per application; later reads in the same application skip the
+# footer read.
+_VALIDATED: set[tuple[str, str]] = set()
+
+
 def read_store_table(
     spark: SparkSession, base: str, table: str, validate: bool = True
 ) -> DataFrame:
     """Read one store table from ``base`` with its declared schema."""
     declared = STORE_SCHEMAS[table]
     path = table_path(base, table)
-    if validate:
+    key = (spark.sparkContext.applicationId, path)
+    if validate and key not in _VALIDATED:
         check_schema(table, spark.read.parquet(path).schema, declared)
+        _VALIDATED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
