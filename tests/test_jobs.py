@@ -93,3 +93,54 @@ def test_order_lookup_bodies(spark, sf0001, scratch):
     assert rows(answers.select("request_id", "outcome", "order_id")) == rows(
         orders.order_lookup(spark, sf0001).select("request_id", "outcome", "order_id")
     )
+
+
+def test_approximate_distinct_skus_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from mercato.functions.columns import utc_day
+    from mercato.plans.common import requests_for
+
+    approx = {r.day: (r.requests, r.approx_distinct_skus) for r in cache.requested_sku_cardinality_approx(spark, sf001).collect()}
+    exact = {
+        r.day: (r.requests, r.skus)
+        for r in requests_for(Store(spark, sf001), "products")
+        .groupBy(utc_day("requested_at").alias("day"))
+        .agg(F.count("*").alias("requests"), F.count_distinct("route_key").alias("skus"))
+        .collect()
+    }
+    assert approx.keys() == exact.keys()
+    for day, (requests, skus) in exact.items():
+        assert approx[day][0] == requests
+        assert abs(approx[day][1] - skus) <= 0.05 * skus
+
+
+def test_ticket_stream_from_a_drop_folder(spark, scratch):
+    from mercato.operators import tickets as tk
+    from mercato.sources.files import read_drop_folder, stream_drop_folder
+    from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
+
+    # Invented export files: one good ticket file, one with an unreadable record, one stray name.
+    folder = f"{scratch}/drop"
+    os.makedirs(folder)
+    files = {
+        "PT_WSI_1.csv": "XXX,,PT1\r\nPTD,,PT1,1,,100001,,,,,2\r\n",
+        "PT_WSI_2.csv": "PTD,,PT2,1,,100001,,,,,x\n",
+        "notes.txt": "hello",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    listing = read_drop_folder(spark, folder)
+    assert sorted(r.file_name for r in listing.collect()) == sorted(files)
+    tables = TicketTables(f"{scratch}/out")
+    start_ticket_stream(stream_drop_folder(spark, folder), tables).awaitTermination()
+    got = consumed_tickets(spark, tables).collect()
+    # The CR before LF stays on a record's last field, so "PT1\r" is its own ticket.
+    assert sorted((r.file_name, r.pick_ticket_number, len(r.line_items)) for r in got) == [
+        ("PT_WSI_1.csv", "PT1", 1),
+        ("PT_WSI_1.csv", "PT1\r", 0),
+    ]
+    assert rows(consumed_tickets(spark, tables)) == rows(tk.assemble_pick_tickets(listing))
+    quarantined = spark.read.parquet(tables.quarantine).collect()
+    assert [(r.file_name, r.reason) for r in quarantined] == [("PT_WSI_2.csv", "bad_integer")]
