@@ -139,7 +139,7 @@ def product_catalog(attribute_rows: DataFrame) -> DataFrame:
 
 
 def catalog_from_store(store: Store, store_id: int = 0) -> DataFrame:
-    attributes = resolve_attributes(store.eav_attribute)
+    attributes = resolve_attributes(store.eav_attribute, CATALOG_CODES)
     rows = product_attribute_values(
         store.catalog_product_entity,
         store.catalog_product_entity_value,

@@ -24,7 +24,7 @@ def _attribute_values(spark: SparkSession, base: str, store_id: int) -> DataFram
     return ops.product_attribute_values(
         store.catalog_product_entity,
         store.catalog_product_entity_value,
-        ops.resolve_attributes(store.eav_attribute),
+        ops.resolve_attributes(store.eav_attribute, ops.CATALOG_CODES),
         store_id,
     )
 
@@ -56,7 +56,8 @@ def product_lookup(spark: SparkSession, base: str) -> DataFrame:
 def product_enabled_status(spark: SparkSession, base: str) -> DataFrame:
     store = Store(spark, base)
     return ops.product_enabled_status(
-        store.catalog_product_entity_value, ops.resolve_attributes(store.eav_attribute)
+        store.catalog_product_entity_value,
+        ops.resolve_attributes(store.eav_attribute, (ops.STATUS_CODE,)),
     )
 
 

@@ -21,7 +21,7 @@ def in_stock_of(store: Store) -> DataFrame:
 def report_of(store: Store) -> DataFrame:
     status = catalog_ops.product_enabled_status(
         store.catalog_product_entity_value,
-        catalog_ops.resolve_attributes(store.eav_attribute),
+        catalog_ops.resolve_attributes(store.eav_attribute, (catalog_ops.STATUS_CODE,)),
     )
     return ops.reservation_report(in_stock_of(store), status, store.inventory_reservation)
 

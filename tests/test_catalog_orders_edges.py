@@ -276,3 +276,12 @@ def test_grouped_numbers(spark):
     )
     got = [r.s for r in df.select(grouped_whole_number(F.col("x")).alias("s")).collect()]
     assert got == ["0", "1,235", "-3", "0", "2"]
+
+
+def test_only_the_codes_a_job_uses_must_be_unique(spark, catalog_inputs):
+    entities, values, _ = catalog_inputs
+    twice_status = frame(spark, "eav_attribute", EAV_ATTRIBUTES + [(95, 4, "catalog_product", "status", "int", "Again")])
+    attrs = cat_ops.resolve_attributes(twice_status, cat_ops.CATALOG_CODES)
+    assert cat_ops.product_catalog(cat_ops.product_attribute_values(entities, values, attrs)).count() == 6
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        cat_ops.resolve_attributes(twice_status, (cat_ops.STATUS_CODE,)).collect()
