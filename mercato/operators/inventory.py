@@ -79,3 +79,32 @@ def report_lines(formatted: DataFrame, quote: bool = True) -> DataFrame:
     cells = [F.col(c).cast("string") for c in REPORT_FIELDS]
     render = csv_field if quote else empty_if_null
     return formatted.select(F.concat_ws(",", *[render(c) for c in cells]).alias("line"))
+
+
+def reservation_balance(
+    entities: DataFrame, stock: DataFrame, reservations: DataFrame
+) -> DataFrame:
+    """Per SKU: stock on hand, net reservations and what is left to sell.
+
+    The summed counterpart of the unsummed report: stock rows of every
+    product holding the SKU are added up, reservations (negative while an
+    order is open) are summed per SKU before the join, so a hot SKU's log
+    reduces map-side and the join is one row per SKU on each side.
+    """
+    on_hand = (
+        entities.where(F.col("sku").isNotNull())
+        .select("entity_id", "sku")
+        .join(stock, entities["entity_id"] == stock["product_id"], "inner")
+        .groupBy("sku")
+        .agg(F.sum("qty").alias("stock_qty"))
+    )
+    reserved = reservations.groupBy("sku").agg(F.sum("quantity").alias("reserved_qty"))
+    joined = on_hand.join(reserved, "sku", "full")
+    stock_qty = F.coalesce(F.col("stock_qty"), F.lit(0).cast("decimal(22,4)"))
+    reserved_qty = F.coalesce(F.col("reserved_qty"), F.lit(0).cast("decimal(20,4)"))
+    return joined.select(
+        "sku",
+        stock_qty.cast("decimal(22,4)").alias("stock_qty"),
+        reserved_qty.cast("decimal(20,4)").alias("reserved_qty"),
+        (stock_qty + reserved_qty).cast("decimal(23,4)").alias("salable_qty"),
+    )

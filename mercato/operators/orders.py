@@ -273,3 +273,25 @@ def lookup_orders(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.coalesce(F.col("outcome"), F.lit("not_found")).alias("outcome"),
         "order_id",
     )
+
+
+def price_drift_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Simple lines whose price paid differs from the catalog price today.
+
+    Order documents carry the current catalog price, not the price paid; this
+    lists where the two part. Lines of SKUs missing from the catalog are left
+    out (they are order rejects). Both prices are compared at two places.
+    """
+    lines = items.where(F.col("product_type") == F.lit("simple")).select(
+        "item_id", "order_id", "sku", money("base_price").alias("paid_price")
+    )
+    cat = catalog.select(F.col("sku").alias("_cat_sku"), F.col("price").alias("catalog_price"))
+    joined = lines.join(cat, lines["sku"] == cat["_cat_sku"], "inner")
+    return joined.where(F.col("paid_price") != F.col("catalog_price")).select(
+        "item_id",
+        "order_id",
+        "sku",
+        "paid_price",
+        "catalog_price",
+        (F.col("catalog_price") - F.col("paid_price")).cast("decimal(21,2)").alias("difference"),
+    )

@@ -38,6 +38,16 @@ def reservation_report_formatted(spark: SparkSession, base: str) -> DataFrame:
     return ops.format_report(report_of(Store(spark, base)))
 
 
+def stock_reservation_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per SKU: summed stock, summed reservations and the salable remainder."""
+    store = Store(spark, base)
+    return ops.reservation_balance(
+        store.catalog_product_entity,
+        store.cataloginventory_stock_status,
+        store.inventory_reservation,
+    )
+
+
 def _csv_lines(spark: SparkSession, base: str, quote: bool) -> DataFrame:
     """Header plus data lines in sorted order, numbered from 2.
 
@@ -123,3 +133,18 @@ SELECT CAST(1 + row_number() OVER (ORDER BY line) AS INTEGER), line FROM lines
 
 RESERVATION_CSV_LINES_SQL = _csv_sql(quoted=True)
 RESERVATION_CSV_UNQUOTED_SQL = _csv_sql(quoted=False)
+
+STOCK_RESERVATION_BALANCE_SQL = """
+WITH on_hand AS (
+    SELECT e.sku, SUM(s.qty) AS stock_qty
+    FROM catalog_product_entity e
+    JOIN cataloginventory_stock_status s ON s.product_id = e.entity_id
+    WHERE e.sku IS NOT NULL GROUP BY e.sku
+),
+reserved AS (SELECT sku, SUM(quantity) AS reserved_qty FROM inventory_reservation GROUP BY sku)
+SELECT COALESCE(o.sku, r.sku) AS sku,
+       CAST(COALESCE(o.stock_qty, 0) AS DECIMAL(22,4)) AS stock_qty,
+       CAST(COALESCE(r.reserved_qty, 0) AS DECIMAL(20,4)) AS reserved_qty,
+       CAST(COALESCE(o.stock_qty, 0) + COALESCE(r.reserved_qty, 0) AS DECIMAL(23,4)) AS salable_qty
+FROM on_hand o FULL JOIN reserved r ON r.sku = o.sku
+"""

@@ -77,6 +77,12 @@ def order_lookup(spark: SparkSession, base: str) -> DataFrame:
     return ops.lookup_orders(order_requests(store), outcomes)
 
 
+def order_line_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Simple order lines whose price paid differs from today's catalog price."""
+    store = Store(spark, base)
+    return ops.price_drift_lines(store.sales_order_item, catalog(store))
+
+
 def order_lookup_with_bodies(store: Store) -> DataFrame:
     """Order lookups with the JSON body of each found order."""
     assembled = assembled_orders(store)
@@ -220,3 +226,15 @@ WITH l AS ({SIMPLE_ORDER_LINES_SQL}), cat AS ({PRODUCT_CATALOG_SQL})
 SELECT item_id, order_id, sku FROM l
 WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.sku = l.sku)
 """
+
+ORDER_LINE_PRICE_DRIFT_SQL = f"""
+WITH cat AS ({PRODUCT_CATALOG_SQL}),
+l AS (
+    SELECT item_id, order_id, sku, CAST(ROUND(base_price, 2) AS DECIMAL(20,2)) AS paid_price
+    FROM sales_order_item WHERE product_type = 'simple'
+)
+SELECT l.item_id, l.order_id, l.sku, l.paid_price, c.price AS catalog_price,
+       CAST(c.price - l.paid_price AS DECIMAL(21,2)) AS difference
+FROM l JOIN cat c ON c.sku = l.sku
+WHERE l.paid_price <> c.price
+"""

@@ -52,6 +52,11 @@ CASES = {
         inventory.reservation_csv_unquoted,
         inventory.RESERVATION_CSV_UNQUOTED_SQL,
     ),
+    "order_line_price_drift": (orders.order_line_price_drift, orders.ORDER_LINE_PRICE_DRIFT_SQL),
+    "stock_reservation_balance": (
+        inventory.stock_reservation_balance,
+        inventory.STOCK_RESERVATION_BALANCE_SQL,
+    ),
     "unknown_sku_order_lines": (
         orders.unknown_sku_order_lines,
         orders.UNKNOWN_SKU_ORDER_LINES_SQL,
