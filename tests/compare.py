@@ -80,7 +80,7 @@ JSON_COLUMNS = {"json": _parse_json}
 
 
 def compare(spark_df, con, sql, decoders=None, drop=()):
-    """Return (spark_counter, oracle_counter) over the same column order."""
+    """Return (spark_rows, reference_rows) as counters over the same column order."""
     decoders = JSON_COLUMNS if decoders is None else decoders
     columns = [c for c in spark_df.columns if c not in drop]
     got = rows_of(columns, spark_df.select(*columns).collect(), decoders)

@@ -77,6 +77,7 @@ def test_crlf_quotes_and_later_header(spark):
 
 
 def test_rejects_withhold_whole_file(spark):
+    # Deliberately broken export files, made up for the test.
     bad = {
         "PT_WSI_blank.csv": HEADER + "\n\nPTD,,PT100,1,,1,,,,,2",
         "PT_WSI_date.csv": HEADER.replace("01/02/2024", "1/2/2024"),
@@ -149,6 +150,7 @@ def messages(spark, rows):
 
 def test_message_rejects(spark):
     good = {"Name": "n", "Sku": "S1", "Price": 12.345, "Description": None, "Upc": "001"}
+    # Queue messages made up for the test, most of them deliberately corrupted.
     rows = [
         ("m1", START, b64(good)),
         ("m1", START, b64(good)),
