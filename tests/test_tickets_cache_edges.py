@@ -305,3 +305,16 @@ def test_chunked_closed_loop_equals_sequential(spark, events, chunk_hours):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == _sequential_sources(requests, {"S1", "S2", "S3"})
+
+
+def test_documents_written_as_json_lines(spark, scratch):
+    import glob
+
+    from mercato.operators.export import export_documents, write_documents
+
+    df = listing(spark, [("PT_WSI_1.csv", HEADER + "\nPTD,,PT100,1,,100001,,,,,2")])
+    docs = export_documents(tk.assemble_pick_tickets(df), "ticket")
+    assert [r.key for r in docs.collect()] == ["PT_WSI_1.csv/PT100"]
+    write_documents(docs, f"{scratch}/docs")
+    lines = [line for p in glob.glob(f"{scratch}/docs/part-*") for line in open(p, encoding="utf-8") if line.strip()]
+    assert [json.loads(line)["pickTicketNumber"] for line in lines] == ["PT100"]
