@@ -60,3 +60,31 @@ def test_closed_loop_uses_a_sorted_scan(spark, sf0001):
     plan = plan_of(cache.read_through_stream(spark, sf0001))
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan
     assert "FlatMapGroupsInPandas" not in plan, "no SKU history is gathered into one group"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        catalog.product_catalog,
+        orders.order_documents,
+        tickets.pick_tickets,
+        cache.read_through_products,
+        cache.read_through_stream,
+        cache.cache_change_log,
+        inventory.reservation_csv_lines,
+    ],
+    ids=lambda q: q.__name__,
+)
+def test_results_do_not_depend_on_partitioning(spark, sf0001, query):
+    from tests.compare import norm
+
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return sorted(norm(tuple(r)) for r in query(spark, sf0001).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+    assert run(1) == run(13)
