@@ -398,38 +398,44 @@ def cache_writebacks(answers: DataFrame) -> DataFrame:
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _runs(batches, columns):
-    """Runs of equal ``(sku, _c)`` from batches sorted by (sku, _c, ...).
-
-    Yields ``(key, {column: list})`` per run, and ``(None, None)`` at every
-    batch boundary so callers can emit output batch by batch. A run that
-    continues into the next batch is carried over, so runs arrive whole while
-    memory stays at about one batch.
+def _run_splitter():
+    """Build ``runs(batches, columns)``, the splitter the three passes share.
+
+    ``runs`` yields ``(key, {column: list})`` per run of equal ``(sku, _c)``
+    from batches sorted by (sku, _c, ...), and ``(None, None)`` at every batch
+    boundary so callers can emit output batch by batch. A run that continues
+    into the next batch is carried over, so runs arrive whole while memory
+    stays at about one batch. It is built as a closure so that it travels to
+    the executors by value together with the pass functions.
     """
-    carry_key, carry = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        data = {c: pdf[c].tolist() for c in columns}
-        skus, chunks = pdf["sku"].tolist(), pdf["_c"].tolist()
-        n, start = len(skus), 0
-        for i in range(1, n + 1):
-            if i < n and skus[i] == skus[start] and chunks[i] == chunks[start]:
+
+    def runs(batches, columns):
+        carry_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
                 continue
-            key = (skus[start], chunks[start])
-            part = {c: v[start:i] for c, v in data.items()}
-            if key == carry_key:
-                for c in columns:
-                    carry[c].extend(part[c])
-            else:
-                if carry_key is not None:
-                    yield carry_key, carry
-                carry_key, carry = key, part
-            start = i
-        yield None, None
-    if carry_key is not None:
-        yield carry_key, carry
-        yield None, None
+            data = {c: pdf[c].tolist() for c in columns}
+            skus, chunks = pdf["sku"].tolist(), pdf["_c"].tolist()
+            n, start = len(skus), 0
+            for i in range(1, n + 1):
+                if i < n and skus[i] == skus[start] and chunks[i] == chunks[start]:
+                    continue
+                key = (skus[start], chunks[start])
+                part = {c: v[start:i] for c, v in data.items()}
+                if key == carry_key:
+                    for c in columns:
+                        carry[c].extend(part[c])
+                else:
+                    if carry_key is not None:
+                        yield carry_key, carry
+                    carry_key, carry = key, part
+                start = i
+            yield None, None
+        if carry_key is not None:
+            yield carry_key, carry
+            yield None, None
+
+    return runs
 
 
 def _chunk_exits(lifetime_micros: int, chunk_micros: int):
@@ -441,10 +447,11 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
     it starts is followed to the chunk's end (``next`` pointers by two
     pointers, then a reverse pass), giving the expiry the chunk hands on.
     """
+    runs = _run_splitter()
 
     def run(batches):
         out = {"sku": [], "_c": [], "_t": [], "request_id": [], "_exit": []}
-        for key, seg in _runs(batches, ["_t", "request_id"]):
+        for key, seg in runs(batches, ["_t", "request_id"]):
             if key is None:
                 if out["sku"]:
                     yield pd.DataFrame(out)
@@ -476,38 +483,44 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
     return run
 
 
-def _chunk_entries(batches):
+def _chunk_entries():
     """Pass B: per SKU, walk the chunks in order and fix each one's entry expiry.
 
     Only candidate rows take part (a small share of the requests when chunks
     are much longer than the lifetime).
     """
-    sku_now, expires = None, None
-    out = {"sku": [], "_c": [], "_entry": []}
-    for key, seg in _runs(batches, ["_t", "_exit"]):
-        if key is None:
-            if out["sku"]:
-                yield pd.DataFrame(out).astype({"_entry": "Int64"})
-                out = {c: [] for c in out}
-            continue
-        sku, chunk = key
-        if sku != sku_now:
-            sku_now, expires = sku, None
-        out["sku"].append(sku)
-        out["_c"].append(chunk)
-        out["_entry"].append(expires)
-        for t, exit_expiry in zip(seg["_t"], seg["_exit"]):
-            if expires is None or t >= expires:
-                expires = exit_expiry
-                break
+    runs = _run_splitter()
+
+    def run(batches):
+        sku_now, expires = None, None
+        out = {"sku": [], "_c": [], "_entry": []}
+        for key, seg in runs(batches, ["_t", "_exit"]):
+            if key is None:
+                if out["sku"]:
+                    yield pd.DataFrame(out).astype({"_entry": "Int64"})
+                    out = {c: [] for c in out}
+                continue
+            sku, chunk = key
+            if sku != sku_now:
+                sku_now, expires = sku, None
+            out["sku"].append(sku)
+            out["_c"].append(chunk)
+            out["_entry"].append(expires)
+            for t, exit_expiry in zip(seg["_t"], seg["_exit"]):
+                if expires is None or t >= expires:
+                    expires = exit_expiry
+                    break
+
+    return run
 
 
 def _chunk_answers(lifetime_micros: int):
     """Pass C: replay every chunk from its entry expiry; one source per request."""
+    runs = _run_splitter()
 
     def run(batches):
         out = {"request_id": [], "source": []}
-        for key, seg in _runs(batches, ["_t", "request_id", "_entry"]):
+        for key, seg in runs(batches, ["_t", "request_id", "_entry"]):
             if key is None:
                 if out["request_id"]:
                     yield pd.DataFrame(out)
@@ -575,7 +588,7 @@ def closed_loop_read_through(
     entries = (
         exits.repartition("sku")
         .sortWithinPartitions(*order)
-        .mapInPandas(_chunk_entries, "sku string, _c long, _entry long")
+        .mapInPandas(_chunk_entries(), "sku string, _c long, _entry long")
     )
     replay = (
         known.join(entries, ["sku", "_c"], "inner")
