@@ -7,7 +7,7 @@ import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from mercato.operators import cache as cache_ops
@@ -176,7 +176,7 @@ def test_message_rejects(spark):
     assert decoded["m1"].price == Decimal("12.35") and decoded["m11"].price == Decimal("0.00")
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(
     st.lists(
         st.tuples(
@@ -278,7 +278,7 @@ def _sequential_sources(requests, known, lifetime_h=36):
     return out
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(
     st.lists(
         st.tuples(st.integers(0, 24 * 12), st.sampled_from(["S1", "S2", "S3", "S9"])),
