@@ -7,7 +7,9 @@ Two queries share one message source:
 * the cache query keeps one state row per SKU with
   ``applyInPandasWithState`` and emits change events: ``upsert`` when a
   write newer than the held entry arrives and ``expire`` when the event-time
-  watermark passes the entry's expiry. Events go to a change log through
+  watermark passes the entry's expiry, or when a newer write arrives at or
+  after the held entry's expiry (the entry lapsed in between). Events go to a
+  change log through
   ``foreachBatch``, each micro-batch overwriting only its own partition, so a
   replayed batch after a failure writes the same rows once.
 
@@ -77,12 +79,21 @@ def _cache_updates(lifetime_us: int):
             )
         rows.sort(key=lambda r: (r[0], r[1]))
         held = (state.get[0], state.get[1]) if state.exists else None
+        # The entry currently in the cache, if its expiry has not been emitted.
+        current = None
+        if state.exists and state.get[3]:
+            h = state.get
+            current = ["upsert", sku, h[1], h[0], h[0], h[2], h[4], h[5], h[6], h[7]]
         events, seen = [], set()
         for t, mid, name, price, desc, upc in rows:
             if (held is not None and (t, mid) <= held) or mid in seen:
                 continue
             seen.add(mid)
-            events.append(["upsert", sku, mid, t, t, t + lifetime_us, name, price, desc, upc])
+            if current is not None and t >= current[5]:
+                # The previous entry lapsed before this write arrived.
+                events.append(["expire", sku, current[2], current[5], *current[4:]])
+            current = ["upsert", sku, mid, t, t, t + lifetime_us, name, price, desc, upc]
+            events.append(current)
         if not events:
             return
         last = events[-1]

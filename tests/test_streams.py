@@ -114,3 +114,29 @@ def test_ticket_stream_consumes_each_file_once(spark, sf0001, scratch):
     assert outcomes.count() == want.count(), "every ticket sent exactly once"
     assert outcomes.where("ok").count() == want.count()
     assert len(os.listdir(f"{scratch}/outbox")) == want.count()
+
+
+def test_stream_change_log_is_a_prefix_of_the_batch_log(spark, sf0001, scratch):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from mercato.plans.common import queue_high_water_mark
+    from mercato.plans.streams import table_stream
+
+    out = f"{scratch}/out"
+    for q in start_product_cache(table_stream(spark, sf0001, "cache_messages"), f"{out}/log", f"{out}/q", f"{out}/ck"):
+        q.awaitTermination()
+    store = Store(spark, sf0001)
+    end = queue_high_water_mark(store)
+    writes = cache_ops.accepted_writes(cache_ops.decode_product_messages(store.cache_messages))
+    batch = {(r.message_id, r.event, r.event_at) for r in cache_ops.cache_change_log(writes, end).collect()}
+    stream = {
+        (r.message_id, r.event, r.event_at)
+        for r in spark.read.parquet(f"{out}/log").select("message_id", "event", "event_at").collect()
+    }
+    assert stream <= batch
+    assert {e for e in batch if e[1] == "upsert"} <= stream
+    settled = (end - timedelta(hours=37)).replace(tzinfo=None)
+    assert {e for e in batch if e[1] == "expire" and e[2] < settled} <= stream
+    assert spark.read.parquet(f"{out}/log").where(F.col("event") == "expire").count() > 0
