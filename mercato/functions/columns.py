@@ -108,11 +108,6 @@ def timestamp_utc(value: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def plus_micros(ts: Column | str, micros: int) -> Column:
-    """Add a fixed number of microseconds to a ``timestamp``."""
-    return F.timestamp_micros(F.unix_micros(col_or_name(ts)) + F.lit(micros))
-
-
 def utc_day(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(
