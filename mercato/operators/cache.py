@@ -82,8 +82,11 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     def absent_or(key: str, *allowed: str) -> Column:
         return t[key].isNull() | t[key].isin(*allowed)
 
+    # A JSON object ends with '}' and optional JSON white space; anything after
+    # it is trailing text the parser would otherwise ignore.
     well_typed = (
         t["root"].startswith("OBJECT")
+        & F.col("_text").rlike(r"\}[ \t\r\n]*\z")
         & absent_or("Name", "STRING", "VOID")
         & absent_or("Description", "STRING", "VOID")
         & absent_or("Upc", "STRING", "VOID")

@@ -164,14 +164,16 @@ def test_message_rejects(spark):
         ("m9", START, b64({"Sku": None, "Name": "x"})),
         ("m10", START, b64({"Sku": 5})),
         ("m11", START, b64({"Sku": "S2", "Extra": [1, 2]})),
+        ("m12", START, b64('{"Sku": "S3"} trailing')),
+        ("m13", START, b64('{"Sku": "S4"}\r\n')),
     ]
     decoded = {r.message_id: r for r in cache_ops.decode_product_messages(messages(spark, rows)).collect()}
-    assert len(decoded) == 11, "a repeated delivery counts once"
+    assert len(decoded) == 13, "a repeated delivery counts once"
     reasons = {k: v.reason for k, v in decoded.items()}
     assert reasons == {
         "m1": None, "m2": "null_body", "m3": "bad_base64", "m4": "bad_utf8", "m5": "bad_json",
         "m6": "bad_json", "m7": "no_sku", "m8": "bad_json", "m9": "no_sku", "m10": "bad_json",
-        "m11": None,
+        "m11": None, "m12": "bad_json", "m13": None,
     }
     assert decoded["m1"].price == Decimal("12.35") and decoded["m11"].price == Decimal("0.00")
 
