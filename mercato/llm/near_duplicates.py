@@ -8,11 +8,11 @@ of bounded size, and verified links are joined into components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,6 +22,7 @@ from mercato.llm.tables import staged
 
 BLOCK_CLASSES = 1000  # classes of one candidate group in a block
 BLOCK_SHINGLES = 1_500_000  # and their shingles
+FILTER_BITS = 1 << 23  # size of the filter that spares unneeded texts a shuffle
 
 
 def signed(docs: DataFrame) -> DataFrame:
@@ -134,6 +135,27 @@ def blocks_of(groups: DataFrame) -> DataFrame:
     )
 
 
+def possibly_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for every value of the only column of ``ids`` and for few others.
+
+    The values set bits of a filter of fixed size, so it can travel with the tasks
+    however many there are.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    marks = ids.select(place(ids[0]).alias("bit")).groupBy((F.col("bit") / 32).cast("int").alias("word"))
+    marks = marks.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("mask"))
+    words = np.zeros(FILTER_BITS // 32, np.uint32)
+    found = marks.toArrow()
+    words[found["word"].to_numpy()] = found["mask"].to_numpy()
+
+    @F.arrow_udf("boolean")
+    def marked(bits: pa.Array) -> pa.Array:
+        bit = bits.to_numpy(zero_copy_only=False)
+        return pa.array((words[bit // 32] >> (bit % 32).astype(np.uint32) & 1).astype(bool))
+
+    return lambda c: marked(place(c))
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row.
 
@@ -162,6 +184,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     blocks = staged(blocks_of(groups), "candidate-blocks")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    texts = texts.where(possibly_in(blocks.select("first_id"))(F.col("doc_id")))
     members = blocks.join(texts, F.col("first_id") == F.col("doc_id"))
     links = staged(verified_links(members, percent), "verified-links")
     roots = connected_components(links)
