@@ -115,13 +115,17 @@ def utc_day(ts: Column | str) -> Column:
     )
 
 
-def json_document(struct: Column) -> Column:
-    """JSON text of a struct with nulls written and ISO local date-times."""
+def json_document(struct: Column, date_time: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
+    """JSON text of a struct with nulls written and local date-times as ``date_time``.
+
+    Local date-times must reach the struct as they are: formatting them first
+    would take them through the session's time zone.
+    """
     return F.to_json(
         struct,
         {
             "ignoreNullFields": "false",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "timestampNTZFormat": date_time,
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
             "dateFormat": "yyyy-MM-dd",
         },

@@ -33,6 +33,7 @@ from mercato.functions.columns import (
     money,
     timestamp_utc,
 )
+from mercato.operators.catalog import join_catalog
 
 CACHE_LIFETIME_MICROS = 36 * MICROS_PER_HOUR
 PRODUCT_FIELDS = ["name", "price", "description", "upc"]
@@ -68,7 +69,13 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     msgs = msgs.withColumn("_b64", is_standard_base64("body"))
     msgs = msgs.withColumn("_text", F.when(F.col("_b64"), F.unbase64("body").cast("string")))
     msgs = msgs.withColumn("_utf8", F.is_valid_utf8("_text"))
-    msgs = msgs.withColumn("_v", F.when(F.col("_utf8"), F.try_parse_json("_text")))
+    # The parser ignores what follows a complete value. Inside an array and inside
+    # an object no such text can pass in both, so one value alone is left.
+    alone = (
+        F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}"))).isNotNull()
+    )
+    msgs = msgs.withColumn("_v", F.when(F.col("_utf8") & alone, F.try_parse_json("_text")))
     v = F.col("_v")
     msgs = msgs.withColumn(
         "_types",
@@ -82,11 +89,8 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     def absent_or(key: str, *allowed: str) -> Column:
         return t[key].isNull() | t[key].isin(*allowed)
 
-    # A JSON object ends with '}' and optional JSON white space; anything after
-    # it is trailing text the parser would otherwise ignore.
     well_typed = (
         t["root"].startswith("OBJECT")
-        & F.col("_text").rlike(r"\}[ \t\r\n]*\z")
         & absent_or("Name", "STRING", "VOID")
         & absent_or("Description", "STRING", "VOID")
         & absent_or("Upc", "STRING", "VOID")
@@ -370,7 +374,7 @@ def read_through_products(
         F.col("sku").alias("_cat_sku"),
         F.struct(*[F.col(c) for c in PRODUCT_FIELDS]).alias("_cat"),
     )
-    out = answered.join(cat, answered["sku"] == cat["_cat_sku"], "left")
+    out = join_catalog(answered, cat, "sku", "request_id", "left")
     source = (
         F.when(F.col("_hit"), F.lit("cache"))
         .when(F.col("_cat_sku").isNotNull(), F.lit("catalog"))
@@ -572,7 +576,7 @@ def closed_loop_read_through(
         F.col("sku").alias("_cat_sku"),
         F.struct(*[F.col(c) for c in PRODUCT_FIELDS]).alias("_cat"),
     )
-    with_cat = base.join(cat, base["sku"] == cat["_cat_sku"], "left")
+    with_cat = join_catalog(base, cat, "sku", "request_id", "left")
     known = with_cat.where(F.col("_cat_sku").isNotNull()).select(
         "sku",
         "request_id",

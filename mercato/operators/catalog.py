@@ -149,16 +149,32 @@ def catalog_from_store(store: Store, store_id: int = 0) -> DataFrame:
     return product_catalog(rows)
 
 
+HOT_SKU_PARTS = 8
+
+
+def join_catalog(rows: DataFrame, catalog: DataFrame, key: str, spread: str, how: str) -> DataFrame:
+    """Join ``rows`` to the catalog, whose SKU column is ``_cat_sku``, by exact SKU.
+
+    Spark cannot split a hot SKU by itself here, because the catalog side ends in
+    an aggregation. So the rows of a SKU are dealt into parts by their ``spread``
+    column, and each catalog row is repeated once per part.
+    """
+    parts = F.sequence(F.lit(0), F.lit(HOT_SKU_PARTS - 1))
+    repeated = catalog.withColumn("_cat_part", F.explode(parts))
+    part = F.pmod(F.xxhash64(rows[spread]), F.lit(HOT_SKU_PARTS))
+    same = (rows[key] == repeated["_cat_sku"]) & (part == repeated["_cat_part"])
+    return rows.join(repeated, same, how).drop("_cat_part")
+
+
 def lookup_products(requests: DataFrame, catalog: DataFrame, key: str = "sku") -> DataFrame:
     """Left-join requests to the catalog by exact SKU; ``found`` marks hits.
 
-    The catalog is one row per SKU, so a hot requested SKU only skews the
-    request side, which adaptive execution splits.
+    ``requests`` has a ``request_id``, by which a hot SKU's requests are spread.
     """
     cat = catalog.select(
         F.col("sku").alias("_cat_sku"), "name", "price", "description", "upc"
     )
-    return requests.join(cat, requests[key] == cat["_cat_sku"], "left").select(
+    return join_catalog(requests, cat, key, "request_id", "left").select(
         *[requests[c] for c in requests.columns],
         F.col("_cat_sku").isNotNull().alias("found"),
         "name",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import empty_if_null, money, whole_number
+from mercato.operators.catalog import join_catalog
 
 ADDRESS_TYPES = ("billing", "shipping")
 
@@ -117,7 +118,7 @@ def enrich_order_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select(
         F.col("sku").alias("_cat_sku"), "name", "price", "description", "upc"
     )
-    return lines.join(cat, lines["sku"] == cat["_cat_sku"], "left").select(
+    return join_catalog(lines, cat, "sku", "item_id", "left").select(
         "order_id",
         "item_id",
         lines["sku"],
@@ -246,9 +247,8 @@ def rejects_of(assembled: DataFrame) -> DataFrame:
 
 def unknown_sku_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Simple lines whose SKU has no exactly equal catalog SKU."""
-    return lines.join(
-        catalog.select("sku"), "sku", "left_anti"
-    ).select("item_id", "order_id", "sku")
+    cat = catalog.select(F.col("sku").alias("_cat_sku"))
+    return join_catalog(lines, cat, "sku", "item_id", "left_anti").select("item_id", "order_id", "sku")
 
 
 def order_outcomes(assembled: DataFrame) -> DataFrame:
@@ -286,7 +286,7 @@ def price_drift_lines(items: DataFrame, catalog: DataFrame) -> DataFrame:
         "item_id", "order_id", "sku", money("base_price").alias("paid_price")
     )
     cat = catalog.select(F.col("sku").alias("_cat_sku"), F.col("price").alias("catalog_price"))
-    joined = lines.join(cat, lines["sku"] == cat["_cat_sku"], "inner")
+    joined = join_catalog(lines, cat, "sku", "item_id", "inner")
     return joined.where(F.col("paid_price") != F.col("catalog_price")).select(
         "item_id",
         "order_id",

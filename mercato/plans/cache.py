@@ -16,6 +16,7 @@ from mercato.plans.common import (
     catalog,
     product_requests,
     queue_high_water_mark,
+    cache_at,
     requests_for,
 )
 from mercato.sources.store import Store
@@ -39,12 +40,12 @@ def product_messages_encode(spark: SparkSession, base: str) -> DataFrame:
 def cache_snapshot(
     spark: SparkSession, base: str, at: datetime = REPORT_INSTANT
 ) -> DataFrame:
-    return ops.cache_snapshot(cache_writes(Store(spark, base)), at)
+    return cache_at(Store(spark, base), at)
 
 
 def cache_change_log(spark: SparkSession, base: str) -> DataFrame:
     store = Store(spark, base)
-    end = queue_high_water_mark(store)
+    end = queue_high_water_mark(store) or REPORT_INSTANT  # an empty queue has no events
     return ops.cache_change_log(cache_writes(store), end)
 
 
@@ -55,14 +56,16 @@ def live_cache_size_hourly(
     hours: int = 720,
 ) -> DataFrame:
     first_hour = last_hour - timedelta(hours=hours)
-    return ops.live_entries_per_hour(cache_writes(Store(spark, base)), first_hour, last_hour)
+    lifetime = timedelta(microseconds=ops.CACHE_LIFETIME_MICROS)
+    writes = cache_writes(Store(spark, base), first_hour - lifetime, last_hour)
+    return ops.live_entries_per_hour(writes, first_hour, last_hour)
 
 
 def stale_cache_entries(
     spark: SparkSession, base: str, at: datetime = REPORT_INSTANT
 ) -> DataFrame:
     store = Store(spark, base)
-    return ops.stale_entries(ops.cache_snapshot(cache_writes(store), at), catalog(store))
+    return ops.stale_entries(cache_at(store, at), catalog(store))
 
 
 def recent_skus(spark: SparkSession, base: str, n: int = WARM_LINES) -> DataFrame:
@@ -71,7 +74,7 @@ def recent_skus(spark: SparkSession, base: str, n: int = WARM_LINES) -> DataFram
 
 def uncached_of(store: Store, at: datetime, n: int) -> DataFrame:
     return ops.uncached_skus(
-        ops.recent_skus(store.sales_order_item, n), ops.cache_snapshot(cache_writes(store), at)
+        ops.recent_skus(store.sales_order_item, n), cache_at(store, at)
     )
 
 

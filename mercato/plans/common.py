@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import timestamp_utc
 from mercato.operators import cache as cache_ops
 from mercato.operators import catalog as catalog_ops
 from mercato.sources.store import Store
@@ -44,9 +45,26 @@ def catalog(store: Store) -> DataFrame:
     return catalog_ops.catalog_from_store(store)
 
 
-def cache_writes(store: Store) -> DataFrame:
-    """Accepted queue messages: the cache's write log."""
-    return cache_ops.accepted_writes(cache_ops.decode_product_messages(store.cache_messages))
+def cache_writes(
+    store: Store, after: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """Accepted queue messages: the cache's write log.
+
+    With bounds, only messages inserted in ``(after, until]`` are read; repeated
+    deliveries are exact copies, so they may be filtered before they are dropped.
+    """
+    messages = store.cache_messages
+    if after is not None:
+        messages = messages.where(F.col("inserted_at") > timestamp_utc(after))
+    if until is not None:
+        messages = messages.where(F.col("inserted_at") <= timestamp_utc(until))
+    return cache_ops.accepted_writes(cache_ops.decode_product_messages(messages))
+
+
+def cache_at(store: Store, at: datetime) -> DataFrame:
+    """Live cache entries at ``at``, from the writes of one lifetime before."""
+    lifetime = timedelta(microseconds=cache_ops.CACHE_LIFETIME_MICROS)
+    return cache_ops.cache_snapshot(cache_writes(store, at - lifetime, at), at)
 
 
 def queue_high_water_mark(store: Store) -> datetime | None:

@@ -1,7 +1,7 @@
 """Streaming jobs run over a store table read as a stream of new rows.
 
-Each ``(spark, base)`` form reads its table with the file stream source
-(``pathGlobFilter`` picks the one table file in the folder), runs until all
+Each ``(spark, base)`` form reads its table, one file or a folder of part files,
+with the file stream source, runs until all
 available input is processed (``availableNow``), and returns the job's final
 result. Outputs and checkpoints go to a fresh folder under the shared
 checkpoint folder; a production deployment passes stable paths to the
@@ -10,15 +10,17 @@ checkpoint folder; a production deployment passes stable paths to the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans.common import catalog, queue_high_water_mark
+from mercato.plans.common import REPORT_INSTANT, catalog, queue_high_water_mark
 from mercato.schemas import STORE_SCHEMAS
 from mercato.session import scratch_path
-from mercato.sources.store import Store
+from mercato.sources.store import Store, table_path
 from mercato.streaming.cache import current_cache, start_product_cache
-from mercato.streaming.lookups import start_product_lookups
+from mercato.streaming.lookups import current_answers, start_product_lookups
 from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
 from mercato.operators.export import ticket_json
 from mercato.operators.tickets import assemble_pick_tickets
@@ -26,12 +28,14 @@ from mercato.sinks.delivery import deliver, folder_sender
 
 
 def table_stream(spark: SparkSession, base: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A store table as a stream of its files, with the declared schema."""
+    """A store table as a stream of its files, with the declared schema.
+
+    The path is a pattern because only a pattern may name a single file.
+    """
     return (
         spark.readStream.schema(STORE_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base)
+        .parquet(re.sub("t$", "[t]", table_path(base, table)))
     )
 
 
@@ -45,7 +49,7 @@ def _run_cache(spark: SparkSession, base: str) -> DataFrame:
     )
     for q in queries:
         q.awaitTermination()
-    end = queue_high_water_mark(Store(spark, base))
+    end = queue_high_water_mark(Store(spark, base)) or REPORT_INSTANT
     return current_cache(spark, f"{run}/change_log", end)
 
 
@@ -68,8 +72,8 @@ def _run_lookups(spark: SparkSession, base: str) -> str:
     query = start_product_lookups(
         requests,
         catalog(store),
-        answers_out=f"{run}/answers",
-        queue_out=f"{run}/queue",
+        log=f"{run}/requests",
+        answers=f"{run}/answers",
         checkpoint=f"{run}/checkpoint",
     )
     query.awaitTermination()
@@ -77,9 +81,9 @@ def _run_lookups(spark: SparkSession, base: str) -> str:
 
 
 def product_lookup_job(spark: SparkSession, base: str) -> DataFrame:
-    """Answers of the product request stream (cache messages are published too)."""
+    """Answers of the product request stream (see ``current_messages`` for its cache messages)."""
     run = _run_lookups(spark, base)
-    return spark.read.parquet(f"{run}/answers").select(
+    return current_answers(spark, f"{run}/answers").select(
         "request_id", "sku", "source", "name", "price", "description", "upc"
     )
 

@@ -10,6 +10,7 @@ pruned read schema.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,22 +43,24 @@ def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
 
 
-# Paths whose stored schema matched the declaration, per application. A path is
-# checked once per application; later reads in the same application skip the
-# footer read.
-_VALIDATED: set[tuple[str, str]] = set()
-
-
 def read_store_table(
     spark: SparkSession, base: str, table: str, validate: bool = True
 ) -> DataFrame:
-    """Read one store table from ``base`` with its declared schema."""
+    """Read one store table from ``base`` with its declared schema.
+
+    Every read checks the footers of all part files, which the executors read in
+    parallel: a column of another name or type in any of them is an error.
+    """
     declared = STORE_SCHEMAS[table]
     path = table_path(base, table)
-    key = (spark.sparkContext.applicationId, path)
-    if validate and key not in _VALIDATED:
-        check_schema(table, spark.read.parquet(path).schema, declared)
-        _VALIDATED.add(key)
+    if validate:
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+                raise
+            raise SchemaMismatchError(f"{table}: part files have different types") from error
+        check_schema(table, stored, declared)
     return spark.read.schema(declared).parquet(path)
 
 

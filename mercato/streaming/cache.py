@@ -45,6 +45,12 @@ STATE_SCHEMA = (
     "written_us long, message_id string, expires_us long, live boolean, "
     "name string, price decimal(20,2), description string, upc string"
 )
+CHANGE_SCHEMA = (
+    "message_id string, event string, sku string, event_at timestamp, written_at timestamp, "
+    "expires_at timestamp, name string, price decimal(20,2), description string, upc string, "
+    "batch_id int"
+)
+REJECT_SCHEMA = "message_id string, inserted_at timestamp, reason string, batch_id int"
 _EVENT_COLUMNS = [
     "event", "sku", "message_id", "event_us", "written_us", "expires_us",
     "name", "price", "description", "upc",
@@ -62,8 +68,8 @@ def _cache_updates(lifetime_us: int):
                 [["expire", sku, message_id, expires_us, written_us, expires_us, name, price, desc, upc]],
                 columns=_EVENT_COLUMNS,
             )
-            # Keep the key as a tombstone so older late writes stay ignored.
-            state.update((written_us, message_id, expires_us, False, name, price, desc, upc))
+            # The watermark has passed the expiry, so it rejects any older write too.
+            state.remove()
             return
         rows = []
         for pdf in batches:
@@ -99,10 +105,12 @@ def _cache_updates(lifetime_us: int):
         last = events[-1]
         written_us, mid, expires_us = last[4], last[2], last[5]
         live = expires_us // 1000 > state.getCurrentWatermarkMs()
-        state.update((written_us, mid, expires_us, live, last[6], last[7], last[8], last[9]))
         if live:
+            state.update((written_us, mid, expires_us, live, last[6], last[7], last[8], last[9]))
             state.setTimeoutTimestamp(expires_us // 1000)
         else:
+            if state.exists:
+                state.remove()
             events.append(["expire", sku, mid, expires_us, written_us, expires_us, *last[6:]])
         yield pd.DataFrame(events, columns=_EVENT_COLUMNS)
 
@@ -154,6 +162,14 @@ def _write_partition(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rejects that no earlier micro-batch has written."""
+    earlier = batch.sparkSession.read.schema(REJECT_SCHEMA).parquet(path)
+    earlier = earlier.where(F.col("batch_id") < batch_id).select("message_id")
+    new = batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
+    _write_partition(new, batch_id, path)
+
+
 def start_product_cache(
     messages: DataFrame,
     change_log: str,
@@ -164,11 +180,12 @@ def start_product_cache(
 ):
     """Start the quarantine and cache queries; returns both handles."""
     rejects = rejected_messages(decode_product_messages_stream(messages))
-    reject_query = (
-        rejects.writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-    )
+    for path, schema in ((change_log, CHANGE_SCHEMA), (quarantine, REJECT_SCHEMA)):
+        empty = messages.sparkSession.createDataFrame([], schema)
+        empty.write.mode("append").partitionBy("batch_id").parquet(path)
+    reject_query = rejects.writeStream.foreachBatch(
+        lambda df, batch_id: _quarantine(df, batch_id, quarantine)
+    ).option("checkpointLocation", f"{checkpoint}/quarantine")
     event_query = (
         cache_events(messages, lifetime_us)
         .writeStream.outputMode("append")
@@ -183,7 +200,7 @@ def start_product_cache(
 
 def current_cache(spark: SparkSession, change_log: str, at: datetime) -> DataFrame:
     """The cache at instant ``at`` from the change log: live upserted entries."""
-    events = spark.read.parquet(change_log)
+    events = spark.read.schema(CHANGE_SCHEMA).parquet(change_log)
     upserts = events.where(F.col("event") == "upsert")
     latest = upserts.groupBy("sku").agg(
         F.max_by(

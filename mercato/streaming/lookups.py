@@ -1,156 +1,90 @@
 """Product lookups as a stream: answers from the cache or the catalog.
 
-Requests join the catalog (a stream-static join), then one state row per SKU
-holds the expiry of the cache entry that this loop itself filled. Within a
-micro-batch a SKU's requests are taken in ``(requested_at, request_id)``
-order; a request before the expiry is a hit, otherwise a known SKU is
-answered from the catalog and stores a new expiry, and an unknown SKU is
-'not_found' and stores nothing. A request arriving after later ones have been
-answered is answered from the current state.
-
-``foreachBatch`` writes the answers and, for every catalog answer, one cache
-queue message (message id derived from the request id). Each micro-batch
-overwrites only its own partition, so a replay after a failure leaves one
-copy of every answer and message.
+A request of a known SKU is answered from the catalog and fills the cache;
+requests before that entry expires are hits. Requests can arrive in any order,
+and a late one can change the answers after it. So every micro-batch is appended
+to a request log, and the history of each SKU it touches is answered anew with
+the batch form of the loop. A request's current answer is the one of the newest
+micro-batch that has it. Each micro-batch overwrites only its own partition, so a
+replay after a failure leaves one copy.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mercato.operators.cache import CACHE_LIFETIME_MICROS, PRODUCT_FIELDS, product_message_body
+from mercato.operators.cache import (
+    CACHE_LIFETIME_MICROS,
+    PRODUCT_FIELDS,
+    closed_loop_read_through,
+    product_message_body,
+)
 
+REQUEST_SCHEMA = "request_id long, requested_at timestamp, sku string, batch_id int"
 ANSWER_SCHEMA = (
-    "request_id long, sku string, requested_us long, source string, "
-    "name string, price decimal(20,2), description string, upc string"
+    "request_id long, sku string, requested_at timestamp, source string, "
+    "name string, price decimal(20,2), description string, upc string, batch_id int"
 )
-STATE_SCHEMA = "expires_us long"
-_ANSWER_COLUMNS = [
-    "request_id", "sku", "requested_us", "source", "name", "price", "description", "upc",
-]
 
 
-def _answer(lifetime_us: int):
-    def answer(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (sku,) = key
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.drop_duplicates("request_id").sort_values(
-            ["_t", "request_id"], kind="mergesort"
-        )
-        expires = state.get[0] if state.exists else None
-        sources = []
-        for t, known in zip(rows["_t"].to_numpy(), rows["_known"].to_numpy()):
-            if not known:
-                sources.append("not_found")
-            elif expires is not None and t < expires:
-                sources.append("cache")
-            else:
-                sources.append("catalog")
-                expires = int(t) + lifetime_us
-        if expires is not None:
-            state.update((int(expires),))
-        out = pd.DataFrame(
-            {
-                "request_id": rows["request_id"].to_numpy(),
-                "sku": sku,
-                "requested_us": rows["_t"].to_numpy(),
-                "source": sources,
-            }
-        )
-        for c in PRODUCT_FIELDS:
-            out[c] = rows[c].to_numpy()
-        yield out[_ANSWER_COLUMNS]
+def _write_partition(batch: DataFrame, batch_id: int, path: str) -> None:
+    (
+        batch.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
-    return answer
 
+def answer_batch(
+    batch: DataFrame, batch_id: int, catalog: DataFrame, log: str, answers: str, lifetime_us: int
+) -> None:
+    """Log a micro-batch of requests and answer the SKUs it touches anew."""
+    spark = batch.sparkSession
+    _write_partition(batch.select("request_id", "requested_at", "sku"), batch_id, log)
+    logged = spark.read.schema(REQUEST_SCHEMA).parquet(log)
+    touched = logged.where(F.col("batch_id") == batch_id).select(F.col("sku").alias("_sku"))
+    history = logged.where(F.col("batch_id") <= batch_id).join(
+        touched.distinct(), F.col("sku").eqNullSafe(F.col("_sku")), "left_semi"
+    )
+    requests = history.drop("batch_id").dropDuplicates(["request_id"])
+    _write_partition(closed_loop_read_through(requests, catalog, lifetime_us), batch_id, answers)
 
-def lookup_answers(
-    requests: DataFrame,
-    catalog: DataFrame,
-    lifetime_us: int = CACHE_LIFETIME_MICROS,
-    dedupe_horizon: str = "7 days",
-) -> DataFrame:
-    """Streaming answers for ``(request_id, requested_at, sku)`` requests.
 
-    Repeated deliveries of a request are dropped within ``dedupe_horizon`` of
-    event time (state for request ids is bounded by that horizon).
-    """
-    reqs = (
-        requests.withWatermark("requested_at", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .withColumn("_t", F.unix_micros("requested_at"))
-    )
-    cat = catalog.select(F.col("sku").alias("_cat_sku"), *PRODUCT_FIELDS)
-    joined = reqs.join(cat, reqs["sku"] == cat["_cat_sku"], "left").withColumn(
-        "_known", F.col("_cat_sku").isNotNull()
-    )
-    answers = joined.select(
-        "sku", "request_id", "_t", "_known", *PRODUCT_FIELDS
-    ).groupBy("sku").applyInPandasWithState(
-        _answer(lifetime_us),
-        ANSWER_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return answers.select(
-        "request_id",
-        "sku",
-        F.timestamp_micros("requested_us").alias("requested_at"),
-        "source",
-        *PRODUCT_FIELDS,
-    )
+def current_answers(spark: SparkSession, answers: str) -> DataFrame:
+    """The current answer of every request ever logged."""
+    rows = spark.read.schema(ANSWER_SCHEMA).parquet(answers)
+    columns = ["sku", "requested_at", "source", *PRODUCT_FIELDS]
+    newest = rows.groupBy("request_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("a"))
+    return newest.select("request_id", "a.*")
 
 
-def _write_answers(batch: DataFrame, batch_id: int, answers_out: str, queue_out: str) -> None:
-    batch = batch.persist()
-    try:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id))
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(answers_out)
-        )
-        queued = batch.where(F.col("source") == "catalog").select(
-            F.concat(F.lit("lookup-"), F.col("request_id").cast("string")).alias("message_id"),
-            F.col("requested_at").alias("inserted_at"),
-            product_message_body().alias("body"),
-        )
-        (
-            queued.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(queue_out)
-        )
-    finally:
-        batch.unpersist()
+def current_messages(spark: SparkSession, answers: str) -> DataFrame:
+    """The cache queue messages of all answers from the catalog."""
+    return current_answers(spark, answers).where(F.col("source") == "catalog").select(
+        F.concat(F.lit("lookup-"), F.col("request_id").cast("string")).alias("message_id"),
+        F.col("requested_at").alias("inserted_at"),
+        product_message_body().alias("body"),
+    )
 
 
 def start_product_lookups(
     requests: DataFrame,
     catalog: DataFrame,
-    answers_out: str,
-    queue_out: str,
+    log: str,
+    answers: str,
     checkpoint: str,
     lifetime_us: int = CACHE_LIFETIME_MICROS,
     available_now: bool = True,
 ):
-    """Start the lookup stream; answers and cache messages go to two tables."""
-    writer = (
-        lookup_answers(requests, catalog, lifetime_us)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, i: _write_answers(df, i, answers_out, queue_out))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Start the lookup stream over ``(request_id, requested_at, sku)`` requests."""
+    empty = requests.sparkSession.createDataFrame([], ANSWER_SCHEMA)
+    empty.write.mode("append").partitionBy("batch_id").parquet(answers)
+    writer = requests.writeStream.foreachBatch(
+        lambda df, i: answer_batch(df, i, catalog, log, answers, lifetime_us)
+    ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -12,8 +12,8 @@ from mercato.operators import tickets as tk
 from mercato.plans.common import catalog
 from mercato.sinks.delivery import folder_sender
 from mercato.sources.store import Store
-from mercato.streaming.cache import current_cache, start_product_cache
-from mercato.streaming.lookups import start_product_lookups
+from mercato.streaming.cache import REJECT_SCHEMA, current_cache, start_product_cache
+from mercato.streaming.lookups import current_answers, current_messages, start_product_lookups
 from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
 from tests.compare import norm
 
@@ -66,13 +66,14 @@ def test_cache_stream_restart_equals_snapshot(spark, sf0001, scratch):
     want = cache_ops.cache_snapshot(end, at).select("sku", "name", "price", "description", "upc", "written_at", "expires_at")
     got = current_cache(spark, f"{out}/log", at).select(*want.columns)
     assert rows(got) == rows(want)
-    rejects = spark.read.parquet(f"{out}/q")
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{out}/q")
     want_rejects = cache_ops.rejected_messages(cache_ops.decode_product_messages(store.cache_messages))
     assert rows(rejects.select(*want_rejects.columns)) == rows(want_rejects)
 
 
 def test_lookup_stream_restart_equals_batch(spark, sf0001, scratch):
-    parts = split_table(sf0001, "api_requests", 3, order_by="requested_at")
+    """The newest requests arrive first, in several files and over a restart."""
+    parts = split_table(sf0001, "api_requests", 3, order_by="requested_at")[::-1]
     inbox, out = f"{scratch}/inbox", f"{scratch}/out"
     store = Store(spark, sf0001)
     cat = catalog(store)
@@ -80,7 +81,7 @@ def test_lookup_stream_restart_equals_batch(spark, sf0001, scratch):
     def run():
         reqs = _file_stream(spark, inbox, "api_requests")
         reqs = reqs.where("route = 'products'").selectExpr("request_id", "requested_at", "route_key as sku")
-        start_product_lookups(reqs, cat, f"{out}/answers", f"{out}/queue", f"{out}/ck").awaitTermination()
+        start_product_lookups(reqs, cat, f"{out}/requests", f"{out}/answers", f"{out}/ck").awaitTermination()
 
     stage(parts[0], inbox, "api_requests", 0)
     run()
@@ -90,10 +91,10 @@ def test_lookup_stream_restart_equals_batch(spark, sf0001, scratch):
     from mercato.plans.common import product_requests
 
     want = cache_ops.closed_loop_read_through(product_requests(store), cat).select("request_id", "source")
-    got = spark.read.parquet(f"{out}/answers").select("request_id", "source")
+    got = current_answers(spark, f"{out}/answers").select("request_id", "source")
     assert rows(got) == rows(want)
     catalog_answers = want.where("source = 'catalog'").count()
-    assert spark.read.parquet(f"{out}/queue").count() == catalog_answers
+    assert current_messages(spark, f"{out}/answers").count() == catalog_answers
 
 
 def test_ticket_stream_consumes_each_file_once(spark, sf0001, scratch):
