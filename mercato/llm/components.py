@@ -31,8 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    before = None
-    while True:
+    both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nodes = both.agg(F.count_distinct("a")).first()[0]
+    # Links are stars around roots when every node but the roots has one link and
+    # none of these nodes is a root: only then do links and roots add up to the nodes.
+    while sum(stars.agg(F.count("*"), F.count_distinct("b")).first()) != nodes:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _attached(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         larger = staged(larger.distinct(), "links")
@@ -40,9 +43,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = smaller.select(F.col("b").alias("a"), F.col("root").alias("b"))
         own = smaller.select("a", F.col("root").alias("b"))
         stars = staged(moved.unionByName(own).where("a <> b").distinct(), "links")
-        now = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == before:
-            break
-        before = now
     nodes = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return nodes.unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
