@@ -100,6 +100,18 @@ def csv_field(c: Column | str) -> Column:
     )
 
 
+def sole_json(text: Column | str) -> Column:
+    """The JSON value that ``text`` consists of, as a variant; null for any other text.
+
+    The parser ignores what follows a complete value. Inside an array and inside
+    an object no such text can pass in both, so one value alone is left.
+    """
+    text = col_or_name(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+
 def timestamp_utc(value: datetime) -> Column:
     """A ``timestamp`` literal for an instant, independent of the session zone."""
     if value.tzinfo is None:

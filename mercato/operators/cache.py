@@ -31,6 +31,7 @@ from mercato.functions.columns import (
     is_standard_base64,
     json_document,
     money,
+    sole_json,
     timestamp_utc,
 )
 from mercato.operators.catalog import join_catalog
@@ -69,13 +70,7 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     msgs = msgs.withColumn("_b64", is_standard_base64("body"))
     msgs = msgs.withColumn("_text", F.when(F.col("_b64"), F.unbase64("body").cast("string")))
     msgs = msgs.withColumn("_utf8", F.is_valid_utf8("_text"))
-    # The parser ignores what follows a complete value. Inside an array and inside
-    # an object no such text can pass in both, so one value alone is left.
-    alone = (
-        F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}"))).isNotNull()
-    )
-    msgs = msgs.withColumn("_v", F.when(F.col("_utf8") & alone, F.try_parse_json("_text")))
+    msgs = msgs.withColumn("_v", F.when(F.col("_utf8"), sole_json("_text")))
     v = F.col("_v")
     msgs = msgs.withColumn(
         "_types",

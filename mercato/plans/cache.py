@@ -122,6 +122,15 @@ def request_source_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cache_hit_rate_by_sku(spark: SparkSession, base: str) -> DataFrame:
+    """Per SKU, the share of closed-loop answers that came from the cache."""
+    hits = F.count_if(F.col("source") == "cache")
+    counted = closed_loop_of(Store(spark, base)).groupBy("sku").agg(
+        F.count("*").alias("requests"), hits.alias("cache_hits")
+    )
+    return counted.withColumn("hit_rate", F.col("cache_hits") / F.col("requests"))
+
+
 def requested_sku_cardinality_approx(
     spark: SparkSession, base: str, relative_sd: float = 0.01
 ) -> DataFrame:
@@ -350,5 +359,11 @@ SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, source, COUNT(*) AS r
 FROM ({_CLOSED_LOOP_ANSWERS_SQL}) GROUP BY ALL
 """
 
+CACHE_HIT_RATE_BY_SKU_SQL = f"""
+SELECT sku, COUNT(*) AS requests, COUNT(*) FILTER (source = 'cache') AS cache_hits,
+       cache_hits / requests AS hit_rate
+FROM ({READ_THROUGH_STREAM_SQL}) GROUP BY sku
+"""
+
 # The cache at the end of the queue: the snapshot at its newest insert time.
 CACHE_AT_QUEUE_END_SQL = _snapshot_sql("(SELECT max(inserted_at) FROM cache_messages)")

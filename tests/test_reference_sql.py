@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mercato.plans import cache, catalog, inventory, orders, tickets
+from mercato.plans import cache, catalog, inventory, orders, reconcile, tickets
 from tests.compare import JSON_COLUMNS, _parse_base64_json, compare, diff, duck
 
 CASES = {
@@ -75,6 +75,14 @@ CASES = {
     "cache_writebacks": (cache.cache_writebacks, cache.CACHE_WRITEBACKS_SQL),
     "read_through_stream": (cache.read_through_stream, cache.READ_THROUGH_STREAM_SQL),
     "request_source_counts": (cache.request_source_counts, cache.REQUEST_SOURCE_COUNTS_SQL),
+    "cache_hit_rate_by_sku": (cache.cache_hit_rate_by_sku, cache.CACHE_HIT_RATE_BY_SKU_SQL),
+    "bought_together": (reconcile.bought_together_job, reconcile.BOUGHT_TOGETHER_SQL),
+    "order_fulfilment": (reconcile.order_fulfilment_check_job, reconcile.ORDER_FULFILMENT_SQL),
+    "reservation_leftovers": (
+        reconcile.reservation_leftovers_job,
+        reconcile.RESERVATION_LEFTOVERS_SQL,
+    ),
+    "sku_repair": (reconcile.sku_repair_job, reconcile.SKU_REPAIR_SQL),
     "drop_file_classes": (tickets.drop_file_classes, tickets.DROP_FILE_CLASSES_SQL),
     "ticket_records": (tickets.ticket_records, tickets.TICKET_RECORDS_SQL),
     "ticket_headers": (tickets.ticket_headers, tickets.TICKET_HEADERS_SQL),
