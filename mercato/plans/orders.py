@@ -9,6 +9,7 @@ from mercato.operators import orders as ops
 from mercato.operators.export import order_json
 from mercato.plans.catalog import PRODUCT_CATALOG_SQL
 from mercato.plans.common import catalog, order_requests
+from mercato.session import checkpointed
 from mercato.sources.store import Store
 
 
@@ -29,6 +30,28 @@ def assembled_orders(store: Store) -> DataFrame:
     )
 
 
+def requested_orders(store: Store) -> DataFrame:
+    """The assembled orders that a lookup asks for, and no others.
+
+    Orders are narrowed to the requested numbers first, so only their lines and
+    addresses meet the catalog and each other.
+    """
+    numbers = order_requests(store).select("order_number")
+    orders = store.sales_order
+    orders = checkpointed(orders.join(numbers, orders["increment_id"] == numbers["order_number"], "left_semi"))
+    ids = orders.select(F.col("entity_id").alias("wanted_id"))
+
+    def of_wanted(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(ids, rows[key] == F.col("wanted_id"), "left_semi")
+
+    lines = ops.simple_order_lines(of_wanted(store.sales_order_item, "order_id"))
+    return ops.assemble_orders(
+        ops.order_headers(orders, of_wanted(store.sales_order_payment, "parent_id")),
+        of_wanted(store.sales_order_address, "parent_id"),
+        ops.enrich_order_lines(lines, catalog(store)),
+    )
+
+
 def order_addresses(spark: SparkSession, base: str) -> DataFrame:
     return ops.order_addresses(Store(spark, base).sales_order_address)
 
@@ -73,7 +96,7 @@ def unknown_sku_order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def order_lookup(spark: SparkSession, base: str) -> DataFrame:
     store = Store(spark, base)
-    outcomes = ops.order_outcomes(assembled_orders(store))
+    outcomes = ops.order_outcomes(requested_orders(store))
     return ops.lookup_orders(order_requests(store), outcomes)
 
 
@@ -84,8 +107,12 @@ def order_line_price_drift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_lookup_with_bodies(store: Store) -> DataFrame:
-    """Order lookups with the JSON body of each found order."""
-    assembled = assembled_orders(store)
+    """Order lookups with the JSON body of each found order.
+
+    The orders are assembled once and checkpointed, since both the outcomes and
+    the bodies come from them.
+    """
+    assembled = checkpointed(requested_orders(store))
     looked_up = ops.lookup_orders(order_requests(store), ops.order_outcomes(assembled))
     bodies = order_json(ops.documents_of(assembled)).select(
         F.col("id").alias("_doc_id"), F.col("json").alias("body")
