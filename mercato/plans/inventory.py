@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import catalog as catalog_ops
 from mercato.operators import inventory as ops
 from mercato.schemas import RESERVATION_CSV_HEADER
-from mercato.session import checkpointed
-from mercato.sinks.files import numbered_file_lines
+from mercato.sinks.files import numbered_file_lines, sorted_lines
 from mercato.sources.store import Store
 
 
@@ -55,8 +54,7 @@ def _csv_lines(spark: SparkSession, base: str, quote: bool) -> DataFrame:
     checkpoint fixes the sorted partitions before they are numbered.
     """
     lines = ops.report_lines(ops.format_report(report_of(Store(spark, base))), quote)
-    staged = checkpointed(lines.orderBy("line"))
-    return numbered_file_lines(staged, RESERVATION_CSV_HEADER)
+    return numbered_file_lines(sorted_lines(lines), RESERVATION_CSV_HEADER)
 
 
 def reservation_csv_lines(spark: SparkSession, base: str) -> DataFrame:

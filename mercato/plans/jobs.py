@@ -23,7 +23,7 @@ from mercato.plans.cache import WARM_LINES, warm_products_of
 from mercato.functions.columns import timestamp_utc
 from mercato.schemas import RESERVATION_CSV_HEADER
 from mercato.session import checkpoint_root, checkpointed
-from mercato.sinks.files import number_lines, numbered_file_lines, write_single_text_file
+from mercato.sinks.files import number_lines, numbered_file_lines, sorted_lines, write_single_text_file
 from mercato.sources.store import Store
 
 
@@ -96,8 +96,7 @@ def write_reservation_report(store: Store, out: str, quote: bool = True) -> Data
     """
     spark = store.spark
     lines = inventory_ops.report_lines(inventory_ops.format_report(report_of(store)), quote)
-    staged = checkpointed(lines.orderBy("line"))
-    write_single_text_file(numbered_file_lines(staged, RESERVATION_CSV_HEADER), out)
+    write_single_text_file(numbered_file_lines(sorted_lines(lines), RESERVATION_CSV_HEADER), out)
     written = spark.read.text(out).select(F.col("value").alias("line"))
     return number_lines(written, first=1)
 

@@ -13,6 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mercato.session import checkpointed
+
+
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` in order, checkpointed so that their partitions are fixed.
+
+    Equal lines are told apart by a row number, so however often a line repeats
+    its copies can be spread over several partitions.
+    """
+    told_apart = lines.select("line", F.monotonically_increasing_id().alias("copy"))
+    return checkpointed(told_apart.orderBy("line", "copy").select("line"))
+
 
 def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
     """``(line_no, line)`` numbered consecutively from ``first``.

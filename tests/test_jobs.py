@@ -7,9 +7,12 @@ import json
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from mercato.operators import cache as cache_ops
 from mercato.plans import cache, catalog, jobs, orders
 from mercato.schemas import RESERVATION_CSV_HEADER
+from mercato.sinks.files import number_lines, sorted_lines
 from mercato.sources.store import Store
 from tests.compare import norm
 from tests.store_builder import write_store
@@ -54,6 +57,20 @@ def test_report_file_round_trip(spark, sf0001, scratch):
     assert [n for n, _ in got] == list(range(1, len(text)))
 
 
+def test_copies_of_a_line_are_spread(spark):
+    lines = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 10 = 0, string(id), 'same') AS line")
+    joining = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joining, "false")  # else Spark joins such small partitions again
+    try:
+        ordered = sorted_lines(lines)
+    finally:
+        spark.conf.set(joining, "true")
+    sizes = ordered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 20_000, "36,000 equal lines in more than one partition"
+    numbered = [r.line for r in number_lines(ordered).orderBy("line_no").collect()]
+    assert numbered == sorted(numbered) and len(numbered) == 40_000
+
+
 def test_empty_report_is_header_only(spark, scratch):
     # Invented store with products and stock but no reservations at all.
     base = write_store(
