@@ -24,7 +24,7 @@ from mercato.streaming.lookups import current_answers, start_product_lookups
 from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
 from mercato.operators.export import ticket_json
 from mercato.operators.tickets import assemble_pick_tickets
-from mercato.sinks.delivery import deliver, folder_sender
+from mercato.sinks.delivery import OUTCOME_SCHEMA, deliver, folder_sender
 
 
 def table_stream(spark: SparkSession, base: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -113,7 +113,12 @@ def pick_ticket_upload_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ticket_delivery(spark: SparkSession, base: str) -> DataFrame:
-    """Send every ticket of the readable files; one outcome per ticket."""
-    outbox = scratch_path(spark, "ticket-outbox")
+    """Send every ticket of the readable files; one outcome per ticket.
+
+    The outcomes are written as the tickets go out and read back, so using the
+    result again sends nothing.
+    """
+    outbox, outcomes = scratch_path(spark, "ticket-outbox"), scratch_path(spark, "ticket-outcomes")
     bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
-    return deliver(bodies, folder_sender(outbox))
+    deliver(bodies, folder_sender(outbox)).write.parquet(outcomes)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes)

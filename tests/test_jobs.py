@@ -10,8 +10,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from mercato.operators import cache as cache_ops
-from mercato.plans import cache, catalog, jobs, orders
+from mercato.plans import cache, catalog, jobs, orders, streams
 from mercato.schemas import RESERVATION_CSV_HEADER
+from mercato.sinks.delivery import folder_sender
 from mercato.sinks.files import number_lines, sorted_lines
 from mercato.sources.store import Store
 from tests.compare import norm
@@ -161,3 +162,18 @@ def test_ticket_stream_from_a_drop_folder(spark, scratch):
     assert rows(consumed_tickets(spark, tables)) == rows(tk.assemble_pick_tickets(listing))
     quarantined = spark.read.parquet(tables.quarantine).collect()
     assert [(r.file_name, r.reason) for r in quarantined] == [("PT_WSI_2.csv", "bad_integer")]
+
+
+def test_folder_sender_writes_to_uris_and_refuses_unknown_stores(scratch):
+    ok, reason = folder_sender(f"file://{scratch}/outbox")("PT_WSI_1.csv", "PT/1", "{}")
+    assert (ok, reason) == (True, None)
+    assert os.listdir(f"{scratch}/outbox") == ["PT_WSI_1.csv__PT%2F1.json"]
+    ok, reason = folder_sender("nostore:///outbox")("PT_WSI_1.csv", "PT1", "{}")
+    assert not ok and reason.startswith("write failed")
+
+
+def test_using_delivery_outcomes_again_sends_nothing(spark, sf0001):
+    outcomes = streams.ticket_delivery(spark, sf0001)
+    assert outcomes.count() > 0 and outcomes.where("not ok").count() == 0
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan
