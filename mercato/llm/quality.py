@@ -20,10 +20,13 @@ MIN_WORDS = 10
 MAX_REPEATED = 20  # percent of words in repeated windows
 SYMBOLS = r"[#*$%&|<>]"
 
-# Features and the least distance from the median to a limit. A limit lies
-# SPREADS times the distance from the median to the 90th percentile away.
-LEAST_DISTANCE = {"symbol_share": 0.05, "duplicate_share": 0.5, "word_length": 5.0}
-SPREADS = 4.0
+# Features and the least and greatest distance from the median to a limit. Within
+# these, a limit lies SPREADS times the distance from the 10th percentile to the
+# median away. Junk lies above the median, so it hardly moves this distance while
+# it is less than half of a source; percentiles above the median would be junk.
+# Features reach further above the median than below it, hence the large factor.
+DISTANCES = {"symbol_share": (0.05, 0.2), "duplicate_share": (0.5, 0.6), "word_length": (5.0, 10.0)}
+SPREADS = 8.0
 MIN_GROUP = 200  # documents a (language, source) pair needs for limits of its own
 
 
@@ -102,7 +105,7 @@ def thresholds(rows: DataFrame) -> DataFrame:
     ``rows`` holds ``lang, source`` and the features. Every document enters its
     pair's sketch; pairs are then merged per language. One small row per pair.
     """
-    names = list(LEAST_DISTANCE)
+    names = list(DISTANCES)
     pairs = staged(
         rows.groupBy("lang", "source").agg(
             F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names]
@@ -116,8 +119,9 @@ def thresholds(rows: DataFrame) -> DataFrame:
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.9))
-        distance = F.greatest(SPREADS * (high - middle), F.lit(LEAST_DISTANCE[name]))
+        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
+        least, greatest = map(F.lit, DISTANCES[name])
+        distance = F.least(F.greatest(SPREADS * (middle - low), least), greatest)
         return (middle + distance).alias(f"most_{name}")
 
     joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
@@ -138,7 +142,7 @@ def judged(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     alike; an empty table gives no rows.
     """
     rows = staged(measured(docs, carried or docs.columns), "quality-features")
-    features = rows.select("group.lang", "group.source", *LEAST_DISTANCE)
+    features = rows.select("group.lang", "group.source", *DISTANCES)
     limits = staged(thresholds(features), "quality-thresholds")
     joined = rows.join(
         limits,
@@ -150,7 +154,7 @@ def judged(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
     )
     within = reduce(
-        lambda a, b: a & b, [F.col(c) <= F.col(f"most_{c}") for c in LEAST_DISTANCE]
+        lambda a, b: a & b, [F.col(c) <= F.col(f"most_{c}") for c in DISTANCES]
     )
     return joined.select(
         "doc",

@@ -116,6 +116,24 @@ def test_quality_limits_follow_the_source(spark):
     assert {r.doc_id for r in docs.join(kept, "doc_id", "left_anti").collect()} == {1000}
 
 
+@pytest.mark.parametrize("junk", [15, 30, 45])
+def test_quality_limits_hold_in_sources_with_much_junk(spark, junk):
+    """Junk neither lifts its source's limits nor costs the good texts."""
+    plain = " ".join(f"word{k}" for k in range(40))
+    kinds = [
+        plain + "".join(f" $#|{k}%&" for k in range(30)),
+        plain + " $#|%&" * 5,
+        "\n".join([*(f"row {k} of many" for k in range(9)), *["menu"] * 3, *(f"{c}\n{c}\n{c}\n{c}" for c in "abcdefgh")]),
+        " ".join(f"{k}" + "x" * 20 for k in range(40)),
+    ]
+    bad = {i for i in range(1600) if i // 4 % 100 < junk}
+    rows = [(i, kinds[i % 4] if i in bad else f"{plain} {i}", "en", f"s{i % 4}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality.judged(docs)
+    assert judged.where("base_failed").count() == 0
+    assert {r.doc_id for r in judged.where("not kept").select("doc.doc_id").collect()} == bad
+
+
 def plain_words(text):
     lower = text.translate({c: c + 32 for c in range(65, 91)})
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
