@@ -19,14 +19,47 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]){11,30}(?![0-9A-Za-z])")
+DIGITS = re.compile(r"[0-9]+")
+CARD_ISSUER = re.compile(r"[3-6]|2[2-7]")
+ACCOUNT = re.compile(r"(?<![0-9A-Za-z])([A-Z]{2})[0-9]{2}(?= ?[0-9A-Z])")
+# Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+ACCOUNT_REST = {
+    n: re.compile(rf"(?: ?[0-9A-Z]){{{n - 4}}}(?![0-9A-Za-z])") for n in set(ACCOUNT_LENGTHS.values())
+}
 SECRET_NAME = re.compile(r"(?i)(?:api[_-]?key|secret|token|password|passwd)[\"']?[ \t]*$")
 SECRET = re.compile(r"[ \t]*[\"']?([0-9A-Za-z_+/.-]{12,}={0,2})")
 NOT_DIGITS = bytes(b for b in range(256) if not 48 <= b <= 57)
 
-# The order in which kinds are reported.
-KINDS = ("email", "ip", "card", "phone", "iban", "secret")
-SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.8}
+# The order in which kinds are reported. ``card_in_run`` is a card number with other
+# digits beside it, such as its expiry date.
+KINDS = ("email", "ip", "card", "phone", "iban", "secret", "card_in_run")
+SCORE = {
+    "email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.8, "card_in_run": 0.7,
+}
 NEAR = 40  # characters looked at on either side
 SUPPORT = {
     "email": ("mail", "contact", "write", "@"),
@@ -36,6 +69,7 @@ SUPPORT = {
     "iban": ("iban", "account", "bank", "transfer"),
     "secret": ("key", "auth", "login", "bearer"),
 }
+SUPPORT["card_in_run"] = SUPPORT["card"]
 DOUBT = ("version", "release", "order no", "invoice", "isbn", "serial", "sample", "test data")
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -72,6 +106,39 @@ def emails(text: str):
         at = text.find("@", at + 1)
 
 
+def accounts(text: str):
+    """Account numbers cut to their country's length, whatever words or numbers follow."""
+    done = 0
+    for m in ACCOUNT.finditer(text):
+        if m.start() >= done and m[1] in ACCOUNT_LENGTHS:
+            rest = ACCOUNT_REST[ACCOUNT_LENGTHS[m[1]]].match(text, m.end())
+            if rest and mod_97((m[0] + rest[0]).replace(" ", "")):
+                done = rest.end()
+                yield m.start(), done
+
+
+def cards_in_run(text: str, start: int, end: int):
+    """Card numbers made of whole digit groups within a longer run of digits.
+
+    Groups have at least four digits, but the last of 19 digits may be shorter;
+    so rows of small numbers are not taken for cards.
+    """
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    done = start
+    for i, (first, _) in enumerate(groups):
+        if first < done or not CARD_ISSUER.match(text, first):
+            continue
+        number = ""
+        for a, b in groups[i : i + 5]:
+            number += text[a:b]
+            if len(number) > 19 or (b - a < 4 and len(number) < 19):
+                break
+            if len(number) >= 16 and luhn(number):
+                done = b
+                yield first, done
+                break
+
+
 def secrets(text: str):
     """Long values assigned to names such as ``token`` or ``password``."""
     for sign in "=:":
@@ -89,6 +156,7 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
     digits = lambda found: re.sub("[^0-9]", "", found)
     has_digits = text.encode().translate(None, NOT_DIGITS)
     out = [("email", *span) for span in emails(text)] if "@" in text else []
+    parts = []
     if has_digits:
         for m in ADDRESS.finditer(text):
             if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
@@ -96,13 +164,14 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
         for m in CARD.finditer(text):
             if 16 <= len(d := digits(m[0])) <= 19 and luhn(d):
                 out.append(("card", *m.span()))
+            elif len(d) > 16:
+                parts += [("card_in_run", *span) for span in cards_in_run(text, *m.span())]
         for m in PHONE.finditer(text):
             if 8 <= len(digits(m[0])) <= 15:
                 out.append(("phone", *m.span()))
-        for m in ACCOUNT.finditer(text):
-            if mod_97(m[0].replace(" ", "")):
-                out.append(("iban", *m.span()))
+        out += [("iban", *span) for span in accounts(text)]
         out += sorted(("secret", *span) for span in secrets(text))
+        out += parts
     return [(kind, a, b, score(text, kind, a, b)) for kind, a, b in out]
 
 
@@ -116,12 +185,15 @@ def score(text: str, kind: str, start: int, end: int) -> float:
 
 
 def redacted(text: str, least_score: float) -> str:
-    """``text`` with every span replaced by its kind; overlapping spans become one."""
+    """``text`` with every span replaced by its kind; overlapping spans become one.
+
+    Every card number becomes ``[CARD]``.
+    """
     found = sorted((a, b, kind) for kind, a, b, s in spans(text) if s >= least_score)
     parts, done = [], 0
     for a, b, kind in found:
         if a >= done:
-            parts += [text[done:a], f"[{kind.upper()}]"]
+            parts += [text[done:a], f"[{kind.partition('_')[0].upper()}]"]
         done = max(done, b)
     return "".join([*parts, text[done:]])
 

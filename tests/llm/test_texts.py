@@ -210,6 +210,25 @@ def test_personal_data(spark):
     assert hidden.startswith("Mail [EMAIL], or") and hidden.endswith('[IBAN] token = "[SECRET]"')
 
 
+@pytest.mark.parametrize(
+    ("text", "hidden"),
+    [
+        ("IBAN DE89370400440532013000 BIC COBADEFFXXX", "IBAN [IBAN] BIC COBADEFFXXX"),
+        ("DE89 3704 0044 0532 0130 00 2024 EUR", "[IBAN] 2024 EUR"),
+        ("NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 OK", "[IBAN] [IBAN] OK"),
+        ("NR12 DE89370400440532013000", "NR12 [IBAN]"),
+        ("DE88370400440532013000 BIC", "DE88370400440532013000 BIC"),
+        ("4111 1111 1111 1111 12/25", "[CARD] 12/25"),
+        ("no. 7 4111111111111111 123", "no. 7 [CARD] 123"),
+        ("4111 1111 1111 1111 5500-0000-0000-0004", "[CARD] [CARD]"),
+        ("41 11 11 11 11 11 11 11 12 13 14", "41 11 11 11 11 11 11 11 12 13 14"),
+    ],
+)
+def test_numbers_beside_other_words_and_digits_are_hidden(text, hidden):
+    """Made-up and published sample numbers, none of a real account."""
+    assert pii.redacted(text, 0.0) == hidden
+
+
 def test_personal_data_equals_plain_expressions():
     rng = random.Random(2)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
