@@ -2,7 +2,8 @@
 
 Regular expressions propose spans, validators confirm them (Luhn for card
 numbers, mod-97 for bank accounts, ranges and digit counts for the others), and
-words near a span raise or lower its score.
+words near a span raise or lower its score. Accounts, secrets and card numbers
+within longer runs of digits count only from a least score on.
 """
 
 from __future__ import annotations
@@ -60,6 +61,9 @@ KINDS = ("email", "ip", "card", "phone", "iban", "secret", "card_in_run")
 SCORE = {
     "email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "secret": 0.8, "card_in_run": 0.7,
 }
+# Kinds confirmed by fixed rules alone. Spans of the others also need LEAST_SCORE.
+FIXED_KINDS = KINDS[:4]
+LEAST_SCORE = 0.5
 NEAR = 40  # characters looked at on either side
 SUPPORT = {
     "email": ("mail", "contact", "write", "@"),
@@ -172,7 +176,8 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
         out += [("iban", *span) for span in accounts(text)]
         out += sorted(("secret", *span) for span in secrets(text))
         out += parts
-    return [(kind, a, b, score(text, kind, a, b)) for kind, a, b in out]
+    scored = [(kind, a, b, score(text, kind, a, b)) for kind, a, b in out]
+    return [s for s in scored if s[0] in FIXED_KINDS or s[3] >= LEAST_SCORE]
 
 
 def score(text: str, kind: str, start: int, end: int) -> float:
@@ -184,12 +189,12 @@ def score(text: str, kind: str, start: int, end: int) -> float:
     return round(min(1.0, value), 2)
 
 
-def redacted(text: str, least_score: float) -> str:
+def redacted(text: str) -> str:
     """``text`` with every span replaced by its kind; overlapping spans become one.
 
     Every card number becomes ``[CARD]``.
     """
-    found = sorted((a, b, kind) for kind, a, b, s in spans(text) if s >= least_score)
+    found = sorted((a, b, kind) for kind, a, b, _ in spans(text))
     parts, done = [], 0
     for a, b, kind in found:
         if a >= done:
@@ -213,11 +218,11 @@ def personal_data(text: Column) -> Column:
     return find(text)
 
 
-def redact(text: Column, least_score: float = 0.0) -> Column:
+def redact(text: Column) -> Column:
     """Each text with its personal data replaced by labels such as ``[EMAIL]``; null stays null."""
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
-        return pa.array([t and redacted(t, least_score) for t in texts.to_pylist()], pa.string())
+        return pa.array([t and redacted(t) for t in texts.to_pylist()], pa.string())
 
     return replace(text)

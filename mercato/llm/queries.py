@@ -16,7 +16,7 @@ from mercato.llm.language_model import score_documents
 from mercato.llm.licenses import LicenseRule, scan_licenses, standard_rules
 from mercato.llm.near_duplicates import group_near_duplicates
 from mercato.llm.packing import pack
-from mercato.llm.pii import KINDS, personal_data
+from mercato.llm.pii import FIXED_KINDS, personal_data
 from mercato.llm.quality import judged
 from mercato.llm.tables import read_table
 from mercato.llm.token_counts import count_tokens
@@ -101,18 +101,18 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts and a checksum of the personal data in every document, and all spans."""
+    """Counts and a checksum of the personal data in every document, and all spans with their scores."""
     docs = read_table(spark, base_dir, "documents")
     found = docs.select("doc_id", personal_data(F.col("text")).alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     joined = lambda spans: F.array_join(F.transform(spans, place), ",")
-    base = KINDS[:4]
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in base],
-        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        *[count(kind).alias(f"n_{kind}") for kind in FIXED_KINDS],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*FIXED_KINDS))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
 
 

@@ -20,7 +20,7 @@ from mercato.llm import decontaminate, language_model, licenses, packing, pii, q
 from mercato.llm.lattice import WORD_START, SubwordLattice
 from mercato.llm.license_rules import RULES
 from mercato.llm.pieces import PieceEncoder
-from mercato.llm.queries import LICENSE_NAMES, SITE_RULES, tokenizer_file
+from mercato.llm.queries import LICENSE_NAMES, SITE_RULES, personal_data_spans, tokenizer_file
 
 ODD_TEXTS = [
     None,
@@ -226,7 +226,25 @@ def test_personal_data(spark):
 )
 def test_numbers_beside_other_words_and_digits_are_hidden(text, hidden):
     """Made-up and published sample numbers, none of a real account."""
-    assert pii.redacted(text, 0.0) == hidden
+    assert pii.redacted(text) == hidden
+
+
+def test_words_nearby_decide_on_card_numbers_in_longer_runs():
+    """Sample numbers; a whole run that is a card number counts in any case."""
+    number = "4111 1111 1111 1111"
+    found = lambda text: [(kind, s) for kind, _, _, s in pii.spans(text)]
+    assert found(f"serial {number} 12") == []
+    assert found(f"paid {number} 12") == [("card_in_run", 0.7)]
+    assert found(f"invoice, visa {number} 12") == [("card_in_run", 0.5)]
+    assert found(f"serial {number}") == [("card", 0.5)]
+    assert found("version 10.0.0.1") == [("ip", 0.3)]
+
+
+def test_personal_data_spans_have_scores(spark, scratch):
+    rows = [(1, "x 10.0.0.1 and visa 4111 1111 1111 1111"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data_spans(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.spans, r.scores) for r in found] == [("ip:2:10,card:20:39", [0.6, 0.9]), ("", [])]
 
 
 def test_personal_data_equals_plain_expressions():
