@@ -26,17 +26,33 @@ outbrain.com/ criteo.com/ scorecardresearch.com/ */ads/ */adserver/ */banner/ */
 */cgi-bin/ */wp-login.php */xmlrpc.php */cart/checkout */user/login */search?
 """.split()
 
+# Words of hosts for adults, gambling, advertising, pirated goods and spam.
+HOST_WORDS = """
+adult adults camgirls erotic erotica escorts fetish hentai hardcore milf nude nudes porn porno
+pornhub sex sexcam sexcams sexy xhamster xnxx xvideos xxx youporn
+888casino baccarat bet bet365 bets betting bingo blackjack bookmaker bookmakers casino casinos
+gambling jackpot jackpots lotto poker pokerstars roulette slots sportsbook
+ads adserver adtrack popunder crackz keygen keygens warez cialis viagra payday
+""".split()
+
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``allow`` or ``block`` for URLs that fit ``pattern``; ``general`` rules only advise."""
+    """``allow`` or ``block`` for URLs that fit ``pattern``; ``general`` rules only advise.
+
+    With ``host_word`` the pattern is a single word, in lower case, and fits every
+    host that has it between dots, hyphens or other signs.
+    """
 
     verdict: str
     pattern: str
     general: bool = False
+    host_word: bool = False
 
     def expression(self) -> str:
         """A regular expression over host and path written together."""
+        if self.host_word:
+            return rf"^(?:[^/]*[^0-9A-Za-z/])?{self.pattern}(?![0-9A-Za-z])"
         host, slash, path = self.pattern.partition("/")
         any_host = host in ("", "*")
         wild = lambda text, by: by.join(re.escape(part) for part in text.split("*"))
@@ -45,11 +61,15 @@ class UrlRule:
 
     def tokens(self) -> list[str]:
         """Tokens that every fitting URL has: those cut off on both sides."""
+        if self.host_word:
+            return [self.pattern]
         closed = re.findall(r"(?<![0-9A-Za-z*])[0-9A-Za-z]+(?=[^0-9A-Za-z*])", self.pattern)
         return closed or [""]
 
 
-GENERAL_RULES = [UrlRule("block", pattern, general=True) for pattern in GENERAL_BLOCKS]
+GENERAL_RULES = [UrlRule("block", pattern, general=True) for pattern in GENERAL_BLOCKS] + [
+    UrlRule("block", word, general=True, host_word=True) for word in HOST_WORDS
+]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:

@@ -193,6 +193,22 @@ def test_url_rules(spark):
     ]
 
 
+def test_general_url_rules(spark):
+    """Where no site rule speaks, words of the host and kinds of pages decide."""
+    blocked = [
+        "https://blog.adult-x.example.net/en/1", "http://casino.example.org", "https://M.Free-Bets.example.org/",
+        "https://xxx/", "https://example.casino:80/a",
+    ]
+    allowed = [
+        "https://adulthood.example.org/", "https://essex.example.net/", "https://news.example.org/adult/casino",
+        "https://alphabets.example.org/-casino-",
+    ]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    rows = url_rules.judge_urls(pages, SITE_RULES + url_rules.GENERAL_RULES).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+    assert {r.rule for r in rows} == {None}
+
+
 def test_personal_data(spark):
     text = (
         "Mail a.b@c-d.example.com, or x@@y.zz x@y; ip 10.0.0.255.7 and 999.1.1.1; card 4111 1111-1111 1111; "
