@@ -1,7 +1,8 @@
 """Allowing or blocking pages by URL rules.
 
 A rule is a host and a path prefix such as ``example.com/en/``; ``*`` stands for
-any characters. It fits the host, its subdomains and every path that begins so.
+any characters. It fits the host, its subdomains and every path that begins so, or
+with a final ``|`` only paths that end there, with or without a last slash.
 Each rule is filed under the rarest of its literal tokens; a URL's tokens fetch
 the few rules that could fit, and only those run their regular expression.
 """
@@ -23,7 +24,7 @@ TOKEN_BREAK = r"[^0-9A-Za-z]+"
 GENERAL_BLOCKS = """
 doubleclick.net/ googlesyndication.com/ googletagmanager.com/ adnxs.com/ taboola.com/
 outbrain.com/ criteo.com/ scorecardresearch.com/ */ads/ */adserver/ */banner/ */popunder/
-*/cgi-bin/ */wp-login.php */xmlrpc.php */cart/checkout */user/login */search?
+*/cgi-bin/ */wp-login.php */xmlrpc.php */cart/checkout */user/login */search| */*/search|
 """.split()
 
 # Words of hosts for adults, gambling, advertising, pirated goods and spam.
@@ -57,7 +58,8 @@ class UrlRule:
         any_host = host in ("", "*")
         wild = lambda text, by: by.join(re.escape(part) for part in text.split("*"))
         start = r"^[^/]*" if any_host else r"^(?:[^/]*\.)?" + wild(host, r"[^/]*")
-        return start + wild(slash + path, ".*")
+        end = r"/?\z" if path.endswith("|") else ""
+        return start + wild(slash + path.removesuffix("|"), ".*") + end
 
     def tokens(self) -> list[str]:
         """Tokens that every fitting URL has: those cut off on both sides."""

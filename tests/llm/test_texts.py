@@ -197,11 +197,11 @@ def test_general_url_rules(spark):
     """Where no site rule speaks, words of the host and kinds of pages decide."""
     blocked = [
         "https://blog.adult-x.example.net/en/1", "http://casino.example.org", "https://M.Free-Bets.example.org/",
-        "https://xxx/", "https://example.casino:80/a",
+        "https://xxx/", "https://example.casino:80/a", "https://a.example.org/search?q=x", "https://a.example.org/en/search/?q=x",
     ]
     allowed = [
         "https://adulthood.example.org/", "https://essex.example.net/", "https://news.example.org/adult/casino",
-        "https://alphabets.example.org/-casino-",
+        "https://alphabets.example.org/-casino-", "https://a.example.org/search-tips", "https://a.example.org/research",
     ]
     pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
     rows = url_rules.judge_urls(pages, SITE_RULES + url_rules.GENERAL_RULES).orderBy("page_id").collect()
