@@ -24,7 +24,7 @@ from mercato.streaming.lookups import current_answers, start_product_lookups
 from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
 from mercato.operators.export import ticket_json
 from mercato.operators.tickets import assemble_pick_tickets
-from mercato.sinks.delivery import OUTCOME_SCHEMA, deliver, folder_sender
+from mercato.sinks.delivery import OUTCOME_SCHEMA, deliver, folder_sender, resend_refused
 
 
 def table_stream(spark: SparkSession, base: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -122,3 +122,11 @@ def ticket_delivery(spark: SparkSession, base: str) -> DataFrame:
     bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
     deliver(bodies, folder_sender(outbox)).write.parquet(outcomes)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes)
+
+
+def ticket_resend_job(spark: SparkSession, base: str) -> DataFrame:
+    """Deliver all tickets, then send the refused ones again; one row per ticket."""
+    outcomes = ticket_delivery(spark, base)
+    bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
+    send = folder_sender(scratch_path(spark, "ticket-outbox"))
+    return resend_refused(bodies, outcomes, send, scratch_path(spark, "ticket-resent"))

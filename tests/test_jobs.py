@@ -177,3 +177,11 @@ def test_using_delivery_outcomes_again_sends_nothing(spark, sf0001):
     assert outcomes.count() > 0 and outcomes.where("not ok").count() == 0
     plan = outcomes._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" not in plan
+
+
+def test_every_delivered_ticket_has_one_row_after_the_resend(spark, sf0001):
+    state = streams.ticket_resend_job(spark, sf0001)
+    delivered = streams.ticket_delivery(spark, sf0001)
+    key = ["file_name", "pick_ticket_number"]
+    assert rows(state.select(*key)) == rows(delivered.select(*key))
+    assert {(r.attempts, r.ok) for r in state.collect()} == {(1, True)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from mercato.operators import cache as cache_ops
 from mercato.operators import tickets as tk
 from mercato.operators.export import ticket_json
 from mercato.schemas import STORE_SCHEMAS
-from mercato.sinks.delivery import deliver, pending
+from mercato.sinks.delivery import deliver, folder_sender, pending, resend_refused
 from tests.store_builder import T0
 
 # An invented header record in the warehouse layout (33 fields).
@@ -320,3 +321,21 @@ def test_documents_written_as_json_lines(spark, scratch):
     write_documents(docs, f"{scratch}/docs")
     lines = [line for p in glob.glob(f"{scratch}/docs/part-*") for line in open(p, encoding="utf-8") if line.strip()]
     assert [json.loads(line)["pickTicketNumber"] for line in lines] == ["PT100"]
+
+
+def test_only_refused_tickets_are_sent_again(spark, scratch):
+    """The same number in two files is two tickets; each new request leaves a file."""
+    tickets = [("a.csv", "T1"), ("a.csv", "T2"), ("b.csv", "T1")]
+    payloads = spark.createDataFrame(
+        [(f, t, f"body {f} {t}") for f, t in tickets], "file_name string, pick_ticket_number string, body string"
+    )
+    outcomes = spark.createDataFrame(
+        [("a.csv", "T1", False, "closed"), ("a.csv", "T2", True, None), ("b.csv", "T1", True, None)],
+        "file_name string, pick_ticket_number string, ok boolean, reason string",
+    )
+    state = resend_refused(payloads, outcomes, folder_sender(f"{scratch}/outbox"), f"{scratch}/outcomes")
+    assert sorted(tuple(r) for r in state.collect()) == [
+        ("a.csv", "T1", 2, "closed", True), ("a.csv", "T2", 1, None, True), ("b.csv", "T1", 1, None, True),
+    ]
+    assert os.listdir(f"{scratch}/outbox") == ["a.csv__T1.json"]
+    assert pending(payloads, state).count() == 0
