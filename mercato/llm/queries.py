@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.decontaminate import hits
+from mercato.llm.importance import resample
 from mercato.llm.language_model import score_documents
 from mercato.llm.licenses import LicenseRule, scan_licenses, standard_rules
+from mercato.llm.mixing import mix
 from mercato.llm.near_duplicates import group_near_duplicates
 from mercato.llm.packing import pack
 from mercato.llm.pii import FIXED_KINDS, personal_data
@@ -153,3 +155,14 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_documents(docs, tokenizer_file("piece_bpe_32k.model"), held_out)
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), percent=25)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each document enters a mix of half as many words again, with sources weighing 3, 1 and 2."""
+    mixed = mix(read_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
