@@ -23,7 +23,7 @@ from mercato.llm.ranking import ranked
 from mercato.llm.tables import staged
 
 BUCKETS = 10_000
-HEAD_FEATURES = 20_000  # frequent words kept at hand, and pairs
+HEAD_FEATURES = 20_000  # words kept at hand at most, and pairs: those with such a share of all
 HEAD_BYTES = 40  # longest word kept there, so that the head has a bounded size
 SLICE_CHARS = 1_000_000  # text worked on at once
 
@@ -110,21 +110,25 @@ def head_vocabulary(docs: DataFrame) -> HeadVocabulary:
                 keys, times = np.unique((number[:-1] * len(names) + number[1:])[head], return_counts=True)
                 keys, times = keys[times >= least], times[times >= least]
                 first, second = (pa.array(names, pa.binary()).take(pa.array(i)) for i in np.divmod(keys, max(1, len(names))))
+                # Words have no second part, and the number of all words has no part at all.
+                singles = pa.array([*names, None], pa.binary())
+                singles_n = pa.array([*(counts[w] for w in names), len(words)], pa.int64())
                 yield pa.record_batch(
                     [
-                        pa.concat_arrays([pa.array(names, pa.binary()), first]),
-                        pa.concat_arrays([pa.nulls(len(names), pa.binary()), second]),
-                        pa.concat_arrays([pa.array([counts[w] for w in names], pa.int64()), pa.array(times, pa.int64())]),
+                        pa.concat_arrays([singles, first]),
+                        pa.concat_arrays([pa.nulls(len(singles), pa.binary()), second]),
+                        pa.concat_arrays([singles_n, pa.array(times, pa.int64())]),
                     ],
                     ["a", "b", "n"],
                 )
 
     summed = docs.select("text").mapInArrow(frequent, "a binary, b binary, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     summed = staged(summed, "frequent-features")
-    top = lambda rows: rows.orderBy(F.desc("n"), "a", "b").limit(HEAD_FEATURES).collect()
-    words = [bytes(r.a) for r in top(summed.where("b is null"))]
-    pairs = [(bytes(r.a), bytes(r.b)) for r in top(summed.where("b is not null"))]
-    return HeadVocabulary(words, pairs)
+    total = summed.where("a is null").agg(F.sum("n")).first()[0] or 0
+    # No more than HEAD_FEATURES words, and as many pairs, can have such a share.
+    head = summed.where((F.col("n") * HEAD_FEATURES >= total) & F.col("a").isNotNull()).collect()
+    words = [bytes(r.a) for r in head if r.b is None]
+    return HeadVocabulary(words, [(bytes(r.a), bytes(r.b)) for r in head if r.b is not None])
 
 
 def bucket_totals(docs: DataFrame, head: HeadVocabulary) -> np.ndarray:
