@@ -81,12 +81,13 @@ def write_archives(records: DataFrame, path: str) -> None:
     """Write records as gzip-compressed WARC files below the new folder ``path``."""
     one_line = lambda c: F.regexp_replace(c, r"[\x00-\x20\x7F]+", "%20")
     content = F.coalesce("payload", F.lit(""))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), "record_type"),
         F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), one_line(F.col("uri"))),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
         F.concat(F.lit("WARC-Refers-To: <"), "refers_to_record", F.lit(">")),
@@ -157,12 +158,18 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give every revisit the size and page id of the response it refers to."""
+    """Give every revisit the size and page id of the response it refers to.
+
+    A response stands for itself, so that all records are spread by their keys.
+    """
     originals = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to_record"),
-        F.col("page_id").alias("refers_to"),
+        F.col("record_id").alias("original"),
+        F.col("page_id").alias("original_page"),
         F.col("payload_bytes").alias("original_bytes"),
     )
-    return records.join(originals, "refers_to_record", "left").withColumn(
-        "payload_bytes", F.coalesce("payload_bytes", "original_bytes")
+    joined = records.join(originals, F.coalesce("refers_to_record", "record_id") == F.col("original"), "left")
+    return joined.select(
+        *[c for c in records.columns if c != "payload_bytes"],
+        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
+        F.when(F.col("refers_to_record").isNotNull(), F.col("original_page")).alias("refers_to"),
     )

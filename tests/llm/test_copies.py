@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 import pytest
@@ -93,6 +94,25 @@ def test_archives_are_a_round_trip(spark, scratch):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_archive_dates_are_in_utc(spark, scratch):
+    pages = staged(spark.createDataFrame([(1, "http://h/", "x")], "page_id long, url string, html string"), "test-pages")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(warc.resolve_copies(pages), f"{scratch}/archives")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    header = spark.read.text(f"{scratch}/archives").where("value like 'WARC-Date:%'").first()[0]
+    written = datetime.strptime(header.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+    assert abs(datetime.now(UTC).replace(tzinfo=None) - written) < timedelta(minutes=5)
+
+
+def test_no_pages(spark, scratch):
+    pages = staged(spark.createDataFrame([], "page_id long, url string, html string"), "test-pages")
+    warc.write_archives(warc.resolve_copies(pages), f"{scratch}/archives")
+    assert warc.resolve_revisits(warc.read_archives(spark, f"{scratch}/archives")).count() == 0
+
+
 def test_pipeline_takes_effect(spark, scratch):
     rng = random.Random(9)
     text = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(10**5)}" for _ in range(60))
