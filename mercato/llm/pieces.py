@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 # other runs with at most one leading space, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, DIGIT, SPACE, EDGE = range(5)
-BATCH_CHARS = 4_000_000  # characters encoded at once; bounds a task's memory
-CACHE_PIECES = 1_000_000  # distinct pieces remembered before starting afresh
+BATCH_CHARS = 500_000  # characters encoded at once; bounds a task's memory
+CACHE_PIECES = 100_000  # distinct pieces remembered before starting afresh
 
 
 def character_classes(tokenizer: Tokenizer) -> np.ndarray:

@@ -8,7 +8,7 @@ import pandas as pd
 WORDS = 5  # words in a shingle
 ROWS, BANDS = 4, 32  # signature values per band, and bands
 SLOTS = ROWS * BANDS
-SLICE_BYTES = 4_000_000  # text worked on at once; bounds a task's memory
+SLICE_BYTES = 500_000  # text worked on at once; bounds a task's memory
 
 _random = np.random.default_rng(11)
 BYTE_VALUES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
