@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercato.plans.common import REPORT_INSTANT, catalog, queue_high_water_mark
 from mercato.schemas import STORE_SCHEMAS
 from mercato.session import scratch_path
+from mercato.sources.folders import qualified
 from mercato.sources.store import Store, table_path
 from mercato.streaming.cache import current_cache, start_product_cache
 from mercato.streaming.lookups import current_answers, start_product_lookups
@@ -74,6 +75,7 @@ def _run_lookups(spark: SparkSession, base: str) -> str:
         catalog(store),
         log=f"{run}/requests",
         answers=f"{run}/answers",
+        messages=f"{run}/messages",
         checkpoint=f"{run}/checkpoint",
     )
     query.awaitTermination()
@@ -81,7 +83,7 @@ def _run_lookups(spark: SparkSession, base: str) -> str:
 
 
 def product_lookup_job(spark: SparkSession, base: str) -> DataFrame:
-    """Answers of the product request stream (see ``current_messages`` for its cache messages)."""
+    """Answers of the product request stream; its cache messages are in the run's queue table."""
     run = _run_lookups(spark, base)
     return current_answers(spark, f"{run}/answers").select(
         "request_id", "sku", "source", "name", "price", "description", "upc"
@@ -91,7 +93,7 @@ def product_lookup_job(spark: SparkSession, base: str) -> DataFrame:
 def _run_tickets(spark: SparkSession, base: str, send: bool) -> TicketTables:
     run = scratch_path(spark, "pick-tickets")
     tables = TicketTables(run)
-    sender = folder_sender(f"{run}/outbox") if send else None
+    sender = folder_sender(qualified(spark, f"{run}/outbox")) if send else None
     query = start_ticket_stream(table_stream(spark, base, "pick_ticket_files"), tables, sender)
     query.awaitTermination()
     return tables
@@ -120,7 +122,7 @@ def ticket_delivery(spark: SparkSession, base: str) -> DataFrame:
     """
     outbox, outcomes = scratch_path(spark, "ticket-outbox"), scratch_path(spark, "ticket-outcomes")
     bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
-    deliver(bodies, folder_sender(outbox)).write.parquet(outcomes)
+    deliver(bodies, folder_sender(qualified(spark, outbox))).write.parquet(outcomes)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes)
 
 
@@ -128,5 +130,5 @@ def ticket_resend_job(spark: SparkSession, base: str) -> DataFrame:
     """Deliver all tickets, then send the refused ones again; one row per ticket."""
     outcomes = ticket_delivery(spark, base)
     bodies = ticket_json(assemble_pick_tickets(Store(spark, base).pick_ticket_files))
-    send = folder_sender(scratch_path(spark, "ticket-outbox"))
+    send = folder_sender(qualified(spark, scratch_path(spark, "ticket-outbox")))
     return resend_refused(bodies, outcomes, send, scratch_path(spark, "ticket-resent"))

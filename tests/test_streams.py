@@ -13,7 +13,7 @@ from mercato.plans.common import catalog
 from mercato.sinks.delivery import folder_sender
 from mercato.sources.store import Store
 from mercato.streaming.cache import REJECT_SCHEMA, current_cache, start_product_cache
-from mercato.streaming.lookups import current_answers, current_messages, start_product_lookups
+from mercato.streaming.lookups import current_answers, start_product_lookups
 from mercato.streaming.tickets import TicketTables, consumed_tickets, start_ticket_stream
 from tests.compare import norm
 
@@ -81,7 +81,7 @@ def test_lookup_stream_restart_equals_batch(spark, sf0001, scratch):
     def run():
         reqs = _file_stream(spark, inbox, "api_requests")
         reqs = reqs.where("route = 'products'").selectExpr("request_id", "requested_at", "route_key as sku")
-        start_product_lookups(reqs, cat, f"{out}/requests", f"{out}/answers", f"{out}/ck").awaitTermination()
+        start_product_lookups(reqs, cat, f"{out}/requests", f"{out}/answers", f"{out}/queue", f"{out}/ck").awaitTermination()
 
     stage(parts[0], inbox, "api_requests", 0)
     run()
@@ -93,8 +93,14 @@ def test_lookup_stream_restart_equals_batch(spark, sf0001, scratch):
     want = cache_ops.closed_loop_read_through(product_requests(store), cat).select("request_id", "source")
     got = current_answers(spark, f"{out}/answers").select("request_id", "source")
     assert rows(got) == rows(want)
-    catalog_answers = want.where("source = 'catalog'").count()
-    assert current_messages(spark, f"{out}/answers").count() == catalog_answers
+    # One message for every request that was ever answered from the catalog.
+    queue = spark.read.parquet(f"{out}/queue")
+    answered = spark.read.parquet(f"{out}/answers").where("source = 'catalog'")
+    expected = {f"lookup-{r.request_id}" for r in answered.select("request_id").distinct().collect()}
+    assert sorted(r.message_id for r in queue.collect()) == sorted(expected)
+    assert {f"lookup-{r.request_id}" for r in want.where("source = 'catalog'").collect()} <= expected
+    decoded = cache_ops.accepted_writes(cache_ops.decode_product_messages(queue)).select("sku", "price").distinct()
+    assert decoded.join(cat, ["sku"], "left_anti").isEmpty() and decoded.count() > 0
 
 
 def test_ticket_stream_consumes_each_file_once(spark, sf0001, scratch):
@@ -102,7 +108,7 @@ def test_ticket_stream_consumes_each_file_once(spark, sf0001, scratch):
     parts = split_table(sf0001, "pick_ticket_files", 2)
     inbox = f"{scratch}/inbox"
     tables = TicketTables(f"{scratch}/tickets")
-    send = folder_sender(f"{scratch}/outbox")
+    send = folder_sender(f"file:{scratch}/outbox")
     stage(parts[0], inbox, "pick_ticket_files", 0)
     start_ticket_stream(_file_stream(spark, inbox, "pick_ticket_files"), tables, send).awaitTermination()
     stage(parts[1], inbox, "pick_ticket_files", 1)

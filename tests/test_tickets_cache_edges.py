@@ -333,7 +333,7 @@ def test_only_refused_tickets_are_sent_again(spark, scratch):
         [("a.csv", "T1", False, "closed"), ("a.csv", "T2", True, None), ("b.csv", "T1", True, None)],
         "file_name string, pick_ticket_number string, ok boolean, reason string",
     )
-    state = resend_refused(payloads, outcomes, folder_sender(f"{scratch}/outbox"), f"{scratch}/outcomes")
+    state = resend_refused(payloads, outcomes, folder_sender(f"file:{scratch}/outbox"), f"{scratch}/outcomes")
     assert sorted(tuple(r) for r in state.collect()) == [
         ("a.csv", "T1", 2, "closed", True), ("a.csv", "T2", 1, None, True), ("b.csv", "T1", 1, None, True),
     ]
