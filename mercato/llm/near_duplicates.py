@@ -22,11 +22,12 @@ from mercato.llm.tables import staged
 
 BLOCK_CLASSES = 1000  # classes of one candidate group in a block
 BLOCK_SHINGLES = 1_500_000  # and their shingles
+BLOCK_CHARS = 20_000_000  # and the length of their texts
 FILTER_BITS = 1 << 23  # size of the filter that spares unneeded texts a shuffle
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands`` of every row; no key without words."""
+    """``doc_id, n_chars, n_shingles, set_key, bands`` of every row; no key without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,15 +40,16 @@ def signed(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(first, last - first),
+                        pa.array([len(t) for t in texts[first:last]], pa.int64()),
                         pa.array(sizes),
                         pa.array(sh.set_keys(hashes, sizes), mask=~full),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(bands)),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    ["doc_id", "n_chars", "n_shingles", "set_key", "bands"],
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key long, bands array<long>"
+        sign, "doc_id long, n_chars long, n_shingles long, set_key long, bands array<long>"
     )
 
 
@@ -107,18 +109,77 @@ def verified_links(members: DataFrame, percent: int) -> DataFrame:
     return placed.sortWithinPartitions("group", "block").mapInArrow(compare, "a long, b long")
 
 
+def group_parts(groups: DataFrame) -> DataFrame:
+    """``of_group, parts``: into how many parts of bounded size each group falls."""
+    totals = groups.groupBy(F.col("group").alias("of_group")).agg(
+        F.greatest(
+            F.ceil(F.count("*") / BLOCK_CLASSES),
+            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES),
+            F.ceil(F.sum("n_chars") / BLOCK_CHARS),
+        ).cast("int").alias("parts")
+    )
+    return staged(totals, "group-sizes")
+
+
+def texts_of(classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each class's first document, passing over other texts before the shuffle."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    texts = texts.where(possibly_in(classes.select("first_id"))(F.col("doc_id")))
+    return classes.join(texts, F.col("first_id") == F.col("doc_id")).drop("doc_id")
+
+
+def split_groups(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Split groups too large for one block by shingles that near-duplicates must share.
+
+    Texts with a common template hang together through band keys though they are no
+    near-duplicates. Put the shingles of all classes of a group in one order, rare ones
+    first. Two sets that overlap by ``percent`` percent then have a common shingle among
+    their first ones, as many as may be missing plus one. Classes connected through such
+    shingles form the new groups; no link is lost, and what only shares a template falls
+    apart.
+    """
+    large = staged(group_parts(groups).where("parts > 1").select("of_group"), "large-groups")
+    if large.isEmpty():
+        return groups
+    in_large = F.col("group") == F.col("of_group")
+    classes = staged(groups.join(large, in_large, "left_semi"), "large-group-classes")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(2).to_pylist()
+            for first, last in sh.slices(texts):
+                hashes, sizes = sh.shingle_sets(texts[first:last])
+                rows = pa.array(np.repeat(np.arange(first, last), sizes))
+                yield pa.record_batch(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64))],
+                    ["key", "group", "shingle"],
+                )
+
+    texts = texts_of(classes, docs).select("set_key", "group", "text")
+    shingles = texts.mapInArrow(cut, "key long, group long, shingle long").select(
+        "key", F.xxhash64("group", "shingle").alias("shingle")
+    )
+    shingles = staged(shingles, "group-shingles")
+    holders = shingles.groupBy(F.col("shingle").alias("held")).agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = shingles.join(staged(holders, "shared-shingles"), F.col("shingle") == F.col("held"))
+    ordered = shared.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    # Shingles that no other class has come first in the order.
+    missing = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    first = F.greatest(missing + 1 - (F.col("n_shingles") - F.size("shared")), F.lit(0)).cast("int")
+    prefixes = classes.join(ordered, F.col("set_key") == F.col("key")).select(
+        "set_key", F.slice("shared.shingle", F.lit(1), first).alias("bands")
+    )
+    split = candidate_groups(staged(prefixes, "shingle-prefixes")).withColumnRenamed("set_key", "moved")
+    moved = classes.drop("group").join(split, F.col("set_key") == F.col("moved")).select(groups.columns)
+    return staged(groups.join(large, in_large, "left_anti").unionByName(moved), "split-groups")
+
+
 def blocks_of(groups: DataFrame) -> DataFrame:
     """``set_key, group, block``: large groups are dealt into parts, and every two parts meet.
 
     Each block has a bounded size and every two classes of a group share one.
     """
-    totals = groups.groupBy(F.col("group").alias("of_group")).agg(
-        F.count("*").alias("classes"), F.sum("n_shingles").alias("shingles")
-    )
-    parts = F.greatest(
-        F.ceil(F.col("classes") / BLOCK_CLASSES), F.ceil(F.col("shingles") / BLOCK_SHINGLES)
-    ).cast("int")
-    totals = staged(totals.select("of_group", parts.alias("parts")), "group-sizes")
+    totals = group_parts(groups)
     own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
     other = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part"))
     met = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(other)
@@ -173,6 +234,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
             F.first("n_shingles").alias("n_shingles"),
+            F.max("n_chars").alias("n_chars"),
             F.first("bands").alias("bands"),
         ),
         "shingle-classes",
@@ -182,11 +244,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         candidates.join(classes.drop("bands"), F.col("candidate") == F.col("set_key")).drop("candidate"),
         "candidate-groups",
     )
-    blocks = staged(blocks_of(groups), "candidate-blocks")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
-    texts = texts.where(possibly_in(blocks.select("first_id"))(F.col("doc_id")))
-    members = blocks.join(texts, F.col("first_id") == F.col("doc_id"))
-    links = staged(verified_links(members, percent), "verified-links")
+    blocks = staged(blocks_of(split_groups(groups, docs, percent)), "candidate-blocks")
+    links = staged(verified_links(texts_of(blocks, docs), percent), "verified-links")
     roots = connected_components(links)
     rooted = classes.select("set_key", "first_id", "copies").join(
         roots, F.col("set_key") == F.col("node"), "left"

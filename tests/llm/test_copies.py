@@ -62,8 +62,31 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert kept.where("doc_id is not null").count() == len(set(expected.values()))
 
 
+def template_texts(count):
+    """Texts of which half is a common template, and a near copy of every tenth."""
+    rng = random.Random(count)
+    template = " ".join(f"t{k}" for k in range(60))
+    words = [[f"u{rng.randrange(10**7)}" for _ in range(60)] for _ in range(count)]
+    texts = [f"{template} {' '.join(w)}" for w in words]
+    return texts + [f"{template} {' '.join(w[:-1])} end" for w in words[::10]]
+
+
+@pytest.mark.parametrize("count", [400, 800])
+def test_texts_with_a_common_template_are_not_all_compared(spark, monkeypatch, count):
+    """The rows sent to the comparison grow with the near copies, not with the square of the group."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 50)
+    compared = []
+    whole = near_duplicates.blocks_of
+    monkeypatch.setattr(near_duplicates, "blocks_of", lambda groups: compared.append(whole(groups).count()) or whole(groups))
+    texts = template_texts(count)
+    docs = staged(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test-documents")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert found == {i: i if i < count else 10 * (i - count) for i in range(len(texts))}
+    assert compared[0] <= 2.5 * count / 10
+
+
 def test_no_documents(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
+    docs = spark.createDataFrame([], "doc_id long, text string, set_key int, n_chars int, bands int")
     assert near_duplicates.group_near_duplicates(docs).count() == 0
 
 
