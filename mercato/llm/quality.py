@@ -8,6 +8,7 @@ few documents in a language is judged by the merged sketch of the language.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,18 @@ MIN_WORDS = 10
 MAX_REPEATED = 20  # percent of words in repeated windows
 SYMBOLS = r"[#*$%&|<>]"
 
-# Features and the least and greatest distance from the median to a limit. Within
-# these, a limit lies SPREADS times the distance from the 10th percentile to the
-# median away. Junk lies above the median, so it hardly moves this distance while
-# it is less than half of a source; percentiles above the median would be junk.
-# Features reach further above the median than below it, hence the large factor.
-DISTANCES = {"symbol_share": (0.05, 0.2), "duplicate_share": (0.5, 0.6), "word_length": (5.0, 10.0)}
-SPREADS = 8.0
-MIN_GROUP = 200  # documents a (language, source) pair needs for limits of its own
+SIGNS = r"[^\p{L}\p{N}_\s]"  # neither letters, digits nor white space
+
+# Each feature's limits lie so many spreads below and above the median, but no nearer
+# than the least and no farther than the greatest distance. The spread above the median
+# is measured below it, and the other way round: junk on one side hardly moves the other
+# while it is less than half of a source.
+LIMITS = {
+    "sign_share": (None, 15.0, 0.05, 0.3),
+    "word_length": (8.0, 12.0, 0.3, 1.1),
+    "line_words": (6.0, 5.0, 1.5, 5.0),
+}
+OWN_WEIGHT = 200  # documents with which a source counts as much as all of its language
 
 
 def repeated_words(windows: Column) -> Column:
@@ -77,6 +82,7 @@ def measured(docs: DataFrame, carried: list[str]) -> DataFrame:
             ),
         ).alias("c"),
         (F.size(F.split(text, SYMBOLS)) - 1).cast("long").alias("symbols"),
+        F.regexp_count(text, F.lit(SIGNS)).alias("signs"),
         lines.alias("lines"),
     )
     equal = F.size("lines") - F.size(F.array_distinct("lines"))
@@ -89,23 +95,28 @@ def measured(docs: DataFrame, carried: list[str]) -> DataFrame:
         equal.cast("long").alias("n_dup_lines"),
         repeated_words(F.col("c.windows")).alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
+        "signs",
     )
     share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0)).cast("double")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return summed.select(
         "*",
-        share("n_symbols", "word_chars").alias("symbol_share"),
-        share("n_dup_lines", "n_lines").alias("duplicate_share"),
-        share("word_chars", "n_words").alias("word_length"),
+        failed.alias("base_failed"),
+        share("signs", "word_chars").alias("sign_share"),
+        # On a logarithmic scale, so that half and double are equally far away.
+        F.log1p(share("word_chars", "n_words")).alias("word_length"),
+        F.log1p(share("n_words", "n_lines")).alias("line_words"),
     )
 
 
 def thresholds(rows: DataFrame) -> DataFrame:
-    """Upper limits per language and source from mergeable quantile sketches.
+    """Limits per language and source from mergeable quantile sketches.
 
-    ``rows`` holds ``lang, source`` and the features. Every document enters its
-    pair's sketch; pairs are then merged per language. One small row per pair.
+    ``rows`` holds ``lang, source`` and the features. Every document enters its pair's
+    sketch; pairs are then merged per language. A pair's quantiles are drawn towards
+    those of its language, the more so the fewer documents it has. One small row per pair.
     """
-    names = list(DISTANCES)
+    names = list(LIMITS)
     pairs = staged(
         rows.groupBy("lang", "source").agg(
             F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names]
@@ -116,17 +127,20 @@ def thresholds(rows: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(c).alias(f"all_{c}") for c in names]
     )
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
-        least, greatest = map(F.lit, DISTANCES[name])
-        distance = F.least(F.greatest(SPREADS * (middle - low), least), greatest)
-        return (middle + distance).alias(f"most_{name}")
+    def quantile(name: str, part: float) -> Column:
+        own, common = (F.kll_sketch_get_quantile_double(c, F.lit(part)) for c in (F.col(name), F.col(f"all_{name}")))
+        return (F.col("n") * own + OWN_WEIGHT * common) / (F.col("n") + OWN_WEIGHT)
+
+    def limits(name: str) -> list[Column]:
+        below, above, least, greatest = LIMITS[name]
+        low, middle, high = (quantile(name, part) for part in (0.1, 0.5, 0.9))
+        distance = lambda spread: F.least(F.greatest(spread, F.lit(least)), F.lit(greatest))
+        lowest = middle - distance(below * (high - middle)) if below else F.lit(None).cast("double")
+        return [lowest.alias(f"least_{name}"), (middle + distance(above * (middle - low))).alias(f"most_{name}")]
 
     joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
     return joined.select(
-        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *map(limit, names)
+        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *chain.from_iterable(map(limits, names))
     )
 
 
@@ -136,13 +150,13 @@ def judged(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     ``carried`` names the columns to keep, all by default.
 
     A text fails at once with fewer than ten words or over a fifth of its words
-    in repeated windows. Others are kept if no feature exceeds the limit of
-    their language and source. A null text counts as empty and fails; null
+    in repeated windows. Others are kept if all features lie within the limits of
+    their language and source, which are learnt from such texts alone. A null text counts as empty and fails; null
     languages or sources form groups of their own; repeated rows are judged
     alike; an empty table gives no rows.
     """
     rows = staged(measured(docs, carried or docs.columns), "quality-features")
-    features = rows.select("group.lang", "group.source", *DISTANCES)
+    features = rows.where("not base_failed").select("group.lang", "group.source", *LIMITS)
     limits = staged(thresholds(features), "quality-thresholds")
     joined = rows.join(
         limits,
@@ -150,12 +164,8 @@ def judged(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
         & F.col("group.source").eqNullSafe(F.col("for_source")),
         "left",
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")
-    )
-    within = reduce(
-        lambda a, b: a & b, [F.col(c) <= F.col(f"most_{c}") for c in DISTANCES]
-    )
+    inside = [F.coalesce(F.col(c) >= F.col(f"least_{c}"), F.lit(True)) & (F.col(c) <= F.col(f"most_{c}")) for c in LIMITS]
+    within = reduce(lambda a, b: a & b, inside)
     return joined.select(
         "doc",
         "n_words",
@@ -163,8 +173,8 @@ def judged(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
+        "base_failed",
+        (~F.col("base_failed") & within).alias("kept"),
     )
 
 

@@ -21,6 +21,7 @@ from mercato.llm.lattice import WORD_START, SubwordLattice
 from mercato.llm.license_rules import RULES
 from mercato.llm.pieces import PieceEncoder
 from mercato.llm.queries import LICENSE_NAMES, SITE_RULES, personal_data_spans, tokenizer_file
+from mercato.llm.tables import staged
 
 ODD_TEXTS = [
     None,
@@ -134,6 +135,26 @@ def test_quality_limits_hold_in_sources_with_much_junk(spark, junk):
     assert {r.doc_id for r in judged.where("not kept").select("doc.doc_id").collect()} == bad
 
 
+def test_quality_limits_are_learnt(spark):
+    """Most limits come from the documents, not from the bounds, and differ between sources."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).repartition(8)
+    rows = staged(quality.measured(docs, ["doc_id"]), "test-features").where("not base_failed")
+    features = rows.select("group.lang", "group.source", *quality.LIMITS)
+    limits = quality.thresholds(features).collect()
+    middle = {r.lang: r for r in features.groupBy("lang").agg(*[F.median(c).alias(c) for c in quality.LIMITS]).collect()}
+    on_bound, every = 0, 0
+    for name, (_, _, least, greatest) in quality.LIMITS.items():
+        found = {side: [r[f"{side}_{name}"] for r in limits if r[f"{side}_{name}"] is not None] for side in ("least", "most")}
+        assert len({round(x, 3) for x in found["most"]}) > len(limits) / 4
+        for side in ("least", "most"):
+            for r in limits:
+                if (limit := r[f"{side}_{name}"]) is not None:
+                    distance = abs(limit - middle[r.for_lang][name])
+                    every += 1
+                    on_bound += distance < least * 1.02 or distance > greatest * 0.98
+    assert on_bound <= every / 5
+
+
 def plain_words(text):
     lower = text.translate({c: c + 32 for c in range(65, 91)})
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
