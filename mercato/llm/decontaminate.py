@@ -7,6 +7,7 @@ words of every match are compared, and documents or word spans are removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from mercato.llm.tables import staged
 
 WINDOW = 10  # words; a shorter item is one window of its own length
 BROADCAST_WINDOWS = 200_000  # benchmark windows looked up at once
+FILTER_CHARS = 500_000  # size of the filter that spares most documents the search
 NO_WINDOW = -1  # hash looked up once per document, so that each keeps a row
 
 
@@ -123,18 +125,44 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(spans, zero, add, lambda done: done["words"])
 
 
+def possibly_in(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test whether an array holds a hash of the only column of ``hashes``, or seems to.
+
+    Every hash sets three bits of a filter of fixed size, written as text with six bits a
+    character. The test never misses a hash, and few other arrays pass it.
+    """
+    places = lambda h: [F.pmod(F.xxhash64(h, F.lit(k)), F.lit(6 * FILTER_CHARS)).cast("int") for k in range(3)]
+    at, bit = lambda p: F.floor(p / 6).cast("int"), lambda p: F.call_function("shiftleft", F.lit(1), F.pmod(p, F.lit(6)))
+    marks = hashes.select(F.explode(F.array(*places(F.col(hashes.columns[0])))).alias("place"))
+    marks = marks.groupBy(at(F.col("place")).alias("at")).agg(F.bit_or(bit(F.col("place"))).alias("bits")).collect()
+    text = bytearray(b"0" * FILTER_CHARS)
+    for row in marks:
+        text[row.at] += row.bits
+    table = F.lit(bytes(text))
+    marked = lambda p: (F.ascii(F.substring(table, at(p) + 1, F.lit(1)).cast("string")) - ord("0")).bitwiseAND(bit(p)) != 0
+    return lambda array: F.exists(array, lambda h: reduce(lambda a, b: a & b, map(marked, places(h))))
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with their own columns.
 
     Contaminated texts are told by their SHA-256, so copies go together and rows
-    may repeat or have null ids; null texts stay.
+    may repeat or have null ids; null texts stay. Most documents pass a small filter of
+    the benchmark's windows; only the others are searched and shuffled.
     """
-    key = F.sha2("text", 256)
-    texts = docs.select("text").withColumn("contaminated_text", key)
+    windows = staged(benchmark_windows(benchmark).select("hash", "length"), "window-hashes")
+    lengths = sorted(row.length for row in windows.select("length").distinct().collect())
+    suspicious = possibly_in(windows.select("hash"))
+    hashes = lambda h: F.concat(F.array().cast("array<bigint>"), *[window_hashes(h, k) for k in lengths])
+    rows = docs.select(F.struct("*").alias("doc"))
+    marked = rows.select("doc", suspicious(let(word_hashes(plain_words(F.col("doc.text"))), hashes)).alias("suspicious"))
+    marked = staged(marked, "suspicious-documents")
+    searched = marked.where("suspicious")
+    texts = searched.select("doc.text").withColumn("contaminated_text", F.sha2("text", 256))
     found = hits(texts, ["contaminated_text"], benchmark).where("n_hit > 0")
     bad = staged(found.select("doc.contaminated_text").distinct(), "contaminated-texts")
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(bad, F.sha2("doc.text", 256) == F.col("contaminated_text"), "left_anti").select("doc.*")
+    cleared = searched.join(bad, F.sha2("doc.text", 256) == F.col("contaminated_text"), "left_anti")
+    return marked.where("not suspicious").unionByName(cleared).select("doc.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -277,10 +277,14 @@ def one_per_group(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Repeated rows leave one row; rows with a null id all stay.
     """
-    groups = group_near_duplicates(docs, percent)
+    groups = staged(group_near_duplicates(docs, percent).where("doc_id is not null"), "near-duplicate-groups")
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    touched = staged(groups.where("not kept").select("doc_id").unionByName(repeated), "touched-documents")
+    # All other documents stay as they are, without a shuffle.
+    maybe_touched = F.coalesce(possibly_in(touched)(F.col("doc.doc_id").cast("long")), F.lit(False))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("maybe", maybe_touched & F.col("doc.doc_id").isNotNull())
     kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(kept, F.col("doc.doc_id") == F.col("kept_id"))
+    joined = rows.where("maybe").join(kept, F.col("doc.doc_id") == F.col("kept_id"))
     same = Window.partitionBy("kept_id", F.xxhash64("doc.text")).orderBy("kept_id")
     first = joined.withColumn("place", F.row_number().over(same)).where("place = 1")
-    return first.select("doc").unionByName(rows.where("doc.doc_id is null")).select("doc.*")
+    return first.select("doc").unionByName(rows.where("not maybe").select("doc")).select("doc.*")
