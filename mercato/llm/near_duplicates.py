@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from mercato.llm import shingles as sh
 from mercato.llm.components import connected_components
+from mercato.llm.slices import text_runs
 from mercato.llm.tables import staged
 
 BLOCK_CLASSES = 1000  # classes of one candidate group in a block
@@ -31,16 +32,15 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for first, last in sh.slices(texts):
-                hashes, sizes = sh.shingle_sets(texts[first:last])
+            for first, last, texts in text_runs(batch.column(1), sh.SLICE_BYTES):
+                hashes, sizes = sh.shingle_sets(texts)
                 full = sizes > 0
                 bands = sh.band_keys(sh.signatures(hashes, sizes[full])).ravel()
                 ends = np.append(0, np.cumsum(full * sh.BANDS)).astype(np.int32)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(first, last - first),
-                        pa.array([len(t) for t in texts[first:last]], pa.int64()),
+                        pa.array([len(t) for t in texts], pa.int64()),
                         pa.array(sizes),
                         pa.array(sh.set_keys(hashes, sizes), mask=~full),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(bands)),
@@ -95,13 +95,13 @@ def verified_links(members: DataFrame, percent: int) -> DataFrame:
 
         rows, size = [], 0
         for batch in batches:
-            for group, block, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for group, block, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 # Whole groups are gathered until there is enough work for one call.
                 if size > sh.SLICE_BYTES and rows[-1][0] != (group, block):
                     yield links(rows)
                     rows, size = [], 0
-                rows.append(((group, block), text))
-                size += len(text)
+                rows.append(((group, block), text.as_py()))
+                size += len(rows[-1][1])
         if rows:
             yield links(rows)
 
@@ -146,9 +146,8 @@ def split_groups(groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            for first, last in sh.slices(texts):
-                hashes, sizes = sh.shingle_sets(texts[first:last])
+            for first, last, texts in text_runs(batch.column(2), sh.SLICE_BYTES):
+                hashes, sizes = sh.shingle_sets(texts)
                 rows = pa.array(np.repeat(np.arange(first, last), sizes))
                 yield pa.record_batch(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes.view(np.int64))],

@@ -18,9 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.pieces import PieceEncoder
+from mercato.llm.pieces import BATCH_CHARS, PieceEncoder
+from mercato.llm.slices import runs, text_runs
 from mercato.llm.tables import staged
 
+BATCH_TOKENS = 500_000  # tokens cut at once; bounds a task's memory
+
 
 def encode_documents(docs: DataFrame, encoder: PieceEncoder, end_token: int) -> DataFrame:
     """First pass: ids of each document and its place in its partition's run.
@@ -34,9 +37,8 @@ def encode_documents(docs: DataFrame, encoder: PieceEncoder, end_token: int) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for first, last in encoder.batches(texts):
-                ids = [np.append(i, end_token) for i in encoder.encode(texts[first:last])]
+            for first, last, texts in text_runs(batch.column(1), BATCH_CHARS):
+                ids = [np.append(i, end_token) for i in encoder.encode(texts)]
                 sizes = [len(i) for i in ids]
                 starts = [before, *accumulate(sizes, initial=before)][1:-1]
                 before += sum(sizes)
@@ -71,14 +73,18 @@ def cut_windows(encoded: DataFrame, length: int, width: str) -> DataFrame:
     sizes = [row.tokens for row in totals]
     offsets = dict(zip([row.part for row in totals], accumulate(sizes, initial=0)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            tokens = batch.column(batch.schema.get_field_index("doc_tokens"))
+            for first, last in runs(tokens.to_numpy(), BATCH_TOKENS):
+                yield batch.slice(first, last - first)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
             ids, parts, before, tokens, doc_ids = (
                 batch.column(batch.schema.get_field_index(c))
                 for c in ("ids", "part", "before", "doc_tokens", "doc_id")
             )
-            if not len(ids):
-                continue
             at = np.array([offsets[p] for p in parts.to_pylist()]) + before.to_numpy()
             size = tokens.to_numpy()
             pieces = (at + size - 1) // length - at // length + 1

@@ -212,7 +212,8 @@ def personal_data(text: Column) -> Column:
     @F.arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
         names = ("kind", "start", "end", "score")
-        rows = [[dict(zip(names, s)) for s in spans(t)] if t else [] for t in texts.to_pylist()]
+        each = (t.as_py() for t in texts)  # one text in memory at a time
+        rows = [[dict(zip(names, s)) for s in spans(t)] if t else [] for t in each]
         return pa.array(rows, SPAN_TYPE)
 
     return find(text)
@@ -223,6 +224,7 @@ def redact(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
-        return pa.array([t and redacted(t) for t in texts.to_pylist()], pa.string())
+        each = (t.as_py() for t in texts)
+        return pa.array((t and redacted(t) for t in each), pa.string())
 
     return replace(text)

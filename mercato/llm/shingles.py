@@ -30,18 +30,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def slices(texts: list[str]):
-    """First and last index of runs of ``texts`` of bounded total size."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
-            yield first, i
-            first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, len(texts)
-
-
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts end to end, and how many each text has.
 

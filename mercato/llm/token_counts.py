@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.pieces import PieceEncoder
+from mercato.llm.pieces import BATCH_CHARS, PieceEncoder
+from mercato.llm.slices import text_runs
 
 
 class TokenCounter:
@@ -75,7 +76,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = counter.count([t or "" for t in batch.column(1).to_pylist()])
+            counted = [counter.count(texts) for _, _, texts in text_runs(batch.column(1), BATCH_CHARS)]
+            tokens = np.concatenate([np.zeros(0, np.int64), *counted])
             yield pa.record_batch(
                 [batch.column(0), batch.column(2), pa.array(tokens)],
                 ["doc_id", "n_bytes", "n_tokens"],
