@@ -18,6 +18,7 @@ buckets rather than landing whole in one task:
 
 from __future__ import annotations
 
+from collections import deque
 from datetime import datetime
 
 import pandas as pd
@@ -400,87 +401,44 @@ def cache_writebacks(answers: DataFrame) -> DataFrame:
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _run_splitter():
-    """Build ``runs(batches, columns)``, the splitter the three passes share.
-
-    ``runs`` yields ``(key, {column: list})`` per run of equal ``(sku, _c)``
-    from batches sorted by (sku, _c, ...), and ``(None, None)`` at every batch
-    boundary so callers can emit output batch by batch. A run that continues
-    into the next batch is carried over, so runs arrive whole while memory
-    stays at about one batch. It is built as a closure so that it travels to
-    the executors by value together with the pass functions.
-    """
-
-    def runs(batches, columns):
-        carry_key, carry = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            data = {c: pdf[c].tolist() for c in columns}
-            skus, chunks = pdf["sku"].tolist(), pdf["_c"].tolist()
-            n, start = len(skus), 0
-            for i in range(1, n + 1):
-                if i < n and skus[i] == skus[start] and chunks[i] == chunks[start]:
-                    continue
-                key = (skus[start], chunks[start])
-                part = {c: v[start:i] for c, v in data.items()}
-                if key == carry_key:
-                    for c in columns:
-                        carry[c].extend(part[c])
-                else:
-                    if carry_key is not None:
-                        yield carry_key, carry
-                    carry_key, carry = key, part
-                start = i
-            yield None, None
-        if carry_key is not None:
-            yield carry_key, carry
-            yield None, None
-
-    return runs
-
-
 def _chunk_exits(lifetime_micros: int, chunk_micros: int):
     """Pass A: per (SKU, chunk), the exit expiry for each possible entry point.
 
     Whatever expiry enters a chunk lies before ``chunk start + lifetime``, so
     the chunk's first refill is one of the requests in that opening window or
-    the first request after it. For each such candidate the chain of refills
-    it starts is followed to the chunk's end (``next`` pointers by two
-    pointers, then a reverse pass), giving the expiry the chunk hands on.
+    the first request after it. Each such candidate starts a chain of refills;
+    chains refilled by the same request go on as one. Only the candidates and
+    their chains are held, never the chunk's requests.
     """
-    runs = _run_splitter()
 
     def run(batches):
-        out = {"sku": [], "_c": [], "_t": [], "request_id": [], "_exit": []}
-        for key, seg in runs(batches, ["_t", "request_id"]):
-            if key is None:
-                if out["sku"]:
-                    yield pd.DataFrame(out)
-                    out = {c: [] for c in out}
-                continue
-            sku, chunk = key
-            times, ids = seg["_t"], seg["request_id"]
-            n = len(times)
-            nxt, j = [n] * n, 0
-            for i in range(n):
-                while j < n and times[j] < times[i] + lifetime_micros:
-                    j += 1
-                nxt[i] = j
-            last = list(range(n))
-            for i in range(n - 1, -1, -1):
-                if nxt[i] < n:
-                    last[i] = last[nxt[i]]
-            window_end = chunk * chunk_micros + lifetime_micros
-            cands = [i for i in range(n) if times[i] < window_end]
-            if len(cands) < n:
-                cands.append(len(cands))
-            for i in cands:
-                out["sku"].append(sku)
-                out["_c"].append(chunk)
-                out["_t"].append(times[i])
-                out["request_id"].append(ids[i])
-                out["_exit"].append(times[last[i]] + lifetime_micros)
+        now, window_end, closed = None, 0, False
+        cands, chains = [], deque()  # chains: expiry and its candidates, by expiry
+
+        def exits():
+            rows = [(*now, *cands[i], expiry) for expiry, members in chains for i in members]
+            return pd.DataFrame(rows, columns=["sku", "_c", "_t", "request_id", "_exit"])
+
+        for pdf in batches:
+            for sku, chunk, t, rid in zip(*(pdf[c].tolist() for c in ("sku", "_c", "_t", "request_id"))):
+                if (sku, chunk) != now:
+                    if now:
+                        yield exits()
+                    now, window_end, closed = (sku, chunk), chunk * chunk_micros + lifetime_micros, False
+                    cands, chains = [], deque()
+                refilled = []
+                while chains and chains[0][0] <= t:
+                    small, large = sorted((refilled, chains.popleft()[1]), key=len)
+                    large.extend(small)
+                    refilled = large
+                if not closed:
+                    refilled.append(len(cands))
+                    cands.append((t, rid))
+                    closed = t >= window_end
+                if refilled:
+                    chains.append((t + lifetime_micros, refilled))
+        if now:
+            yield exits()
 
     return run
 
@@ -491,52 +449,37 @@ def _chunk_entries():
     Only candidate rows take part (a small share of the requests when chunks
     are much longer than the lifetime).
     """
-    runs = _run_splitter()
 
     def run(batches):
-        sku_now, expires = None, None
-        out = {"sku": [], "_c": [], "_entry": []}
-        for key, seg in runs(batches, ["_t", "_exit"]):
-            if key is None:
-                if out["sku"]:
-                    yield pd.DataFrame(out).astype({"_entry": "Int64"})
-                    out = {c: [] for c in out}
-                continue
-            sku, chunk = key
-            if sku != sku_now:
-                sku_now, expires = sku, None
-            out["sku"].append(sku)
-            out["_c"].append(chunk)
-            out["_entry"].append(expires)
-            for t, exit_expiry in zip(seg["_t"], seg["_exit"]):
-                if expires is None or t >= expires:
-                    expires = exit_expiry
-                    break
+        now, expires, entered = (None, None), None, False
+        for pdf in batches:
+            rows = []
+            for sku, chunk, t, exit_expiry in zip(*(pdf[c].tolist() for c in ("sku", "_c", "_t", "_exit"))):
+                if (sku, chunk) != now:
+                    expires = expires if sku == now[0] else None
+                    now, entered = (sku, chunk), False
+                    rows.append((sku, chunk, expires))
+                if not entered and (expires is None or t >= expires):
+                    expires, entered = exit_expiry, True
+            yield pd.DataFrame(rows, columns=["sku", "_c", "_entry"]).astype({"_entry": "Int64"})
 
     return run
 
 
 def _chunk_answers(lifetime_micros: int):
     """Pass C: replay every chunk from its entry expiry; one source per request."""
-    runs = _run_splitter()
 
     def run(batches):
-        out = {"request_id": [], "source": []}
-        for key, seg in runs(batches, ["_t", "request_id", "_entry"]):
-            if key is None:
-                if out["request_id"]:
-                    yield pd.DataFrame(out)
-                    out = {c: [] for c in out}
-                continue
-            entry = seg["_entry"][0]
-            expires = None if entry is None or pd.isna(entry) else int(entry)
-            for t, rid in zip(seg["_t"], seg["request_id"]):
-                if expires is not None and t < expires:
-                    out["source"].append("cache")
-                else:
-                    out["source"].append("catalog")
-                    expires = t + lifetime_micros
-                out["request_id"].append(rid)
+        now, expires = None, None
+        for pdf in batches:
+            sources = []
+            for sku, chunk, t, entry in zip(*(pdf[c].tolist() for c in ("sku", "_c", "_t", "_entry"))):
+                if (sku, chunk) != now:
+                    now, expires = (sku, chunk), None if pd.isna(entry) else int(entry)
+                hit = expires is not None and t < expires
+                sources.append("cache" if hit else "catalog")
+                expires = expires if hit else t + lifetime_micros
+            yield pd.DataFrame({"request_id": pdf["request_id"], "source": sources})
 
     return run
 
