@@ -157,10 +157,12 @@ def join_catalog(rows: DataFrame, catalog: DataFrame, key: str, spread: str, how
 
     Spark cannot split a hot SKU by itself here, because the catalog side ends in
     an aggregation. So the rows of a SKU are dealt into parts by their ``spread``
-    column, and each catalog row is repeated once per part.
+    column, and each catalog row is repeated once per part. Spark estimates the
+    repeated catalog by its file size, far too low, so the hint keeps it from
+    being broadcast: it grows with the number of products.
     """
     parts = F.sequence(F.lit(0), F.lit(HOT_SKU_PARTS - 1))
-    repeated = catalog.withColumn("_cat_part", F.explode(parts))
+    repeated = catalog.withColumn("_cat_part", F.explode(parts)).hint("merge")
     part = F.pmod(F.xxhash64(rows[spread]), F.lit(HOT_SKU_PARTS))
     same = (rows[key] == repeated["_cat_sku"]) & (part == repeated["_cat_part"])
     return rows.join(repeated, same, how).drop("_cat_part")

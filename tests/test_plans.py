@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -41,6 +42,12 @@ def test_no_python_rows_and_no_pair_explosion(spark, sf0001, query):
         assert bad not in plan, f"{bad} in plan of {query.__name__}"
 
 
+@pytest.mark.parametrize("query", [orders.unknown_sku_order_lines], ids=lambda q: q.__name__)
+def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
+    joins = re.findall(r"(\w+Join)[^\n]*\nLeft keys[^\n]*\nRight keys[^\n]*_cat_sku", plan_of(query(spark, sf0001)))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_recent_skus_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(cache.recent_skus(spark, sf0001))
 
