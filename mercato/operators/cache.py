@@ -63,11 +63,11 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     Streams pass ``dedupe=False`` and resolve repeats in their own state.
 
     Each stage is its own projection, so the regex test, the decoding, the
-    JSON parse and the per-key type lookups each run once per message.
+    JSON parse and the per-key type lookups each run once per message. Repeats
+    are dropped last: a filter on the result cannot move below that step, where
+    it would repeat every stage for each mention of a column.
     """
     msgs = messages.select("message_id", "inserted_at", "body")
-    if dedupe:
-        msgs = msgs.dropDuplicates(["message_id"])
     msgs = msgs.withColumn("_b64", is_standard_base64("body"))
     msgs = msgs.withColumn("_text", F.when(F.col("_b64"), F.unbase64("body").cast("string")))
     msgs = msgs.withColumn("_utf8", F.is_valid_utf8("_text"))
@@ -103,7 +103,7 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     price = F.when(t["Price"].isNull(), F.lit(0).cast("decimal(20,2)")).otherwise(
         money(F.try_variant_get(v, "$.Price", "decimal(38,18)"))
     )
-    return msgs.select(
+    decoded = msgs.select(
         "message_id",
         "inserted_at",
         F.variant_get(v, "$.Sku", "string").alias("sku"),
@@ -113,6 +113,7 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
         F.variant_get(v, "$.Upc", "string").alias("upc"),
         reason.alias("reason"),
     )
+    return decoded.dropDuplicates(["message_id"]) if dedupe else decoded
 
 
 def accepted_writes(decoded: DataFrame) -> DataFrame:

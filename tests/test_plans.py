@@ -48,6 +48,12 @@ def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
+def test_messages_are_decoded_once_per_scan(spark, sf0001):
+    plan = plan_of(cache.product_messages_decode(spark, sf0001))
+    filters = re.findall(r"\) Filter[^\n]*\nInput[^\n]*\nCondition : ([^\n]*)", plan)
+    assert filters and not any("unbase64" in f or "parseJson" in f for f in filters)
+
+
 def test_recent_skus_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(cache.recent_skus(spark, sf0001))
 
