@@ -52,7 +52,7 @@ def _json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
 
-def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_product_messages(messages: DataFrame) -> DataFrame:
     """Decode queue messages; ``reason`` is null for messages the cache stores.
 
     A repeated ``message_id`` is a repeated delivery and counts once. Checks,
@@ -60,7 +60,6 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
     object whose keys are case-sensitive, with a string ``Sku``, string or
     null ``Name``/``Description``/``Upc`` and a numeric ``Price`` (missing
     means 0); and a non-null ``Sku``. Price is rounded half away from zero.
-    Streams pass ``dedupe=False`` and resolve repeats in their own state.
 
     Each stage is its own projection, so the regex test, the decoding, the
     JSON parse and the per-key type lookups each run once per message. Repeats
@@ -113,7 +112,7 @@ def decode_product_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
         F.variant_get(v, "$.Upc", "string").alias("upc"),
         reason.alias("reason"),
     )
-    return decoded.dropDuplicates(["message_id"]) if dedupe else decoded
+    return decoded.dropDuplicates(["message_id"])
 
 
 def accepted_writes(decoded: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ Two queries share one message source:
 
 * the quarantine query appends rejected messages, with their reason, to a
   Parquet table (the file sink is exactly-once through its own log);
-* the cache query keeps one state row per SKU with
-  ``applyInPandasWithState`` and emits change events: ``upsert`` when a
-  write newer than the held entry arrives and ``expire`` when the event-time
-  watermark passes the entry's expiry, or when a newer write arrives at or
-  after the held entry's expiry (the entry lapsed in between). Events go to a
-  change log through
-  ``foreachBatch``, each micro-batch overwriting only its own partition, so a
-  replayed batch after a failure writes the same rows once.
+* the cache query turns each micro-batch into change events with joins and
+  aggregations: ``upsert`` for a write newer than the SKU's held entry, and
+  ``expire`` when the watermark passes the entry's expiry, or when a newer write
+  comes at or after it (the entry lapsed in between). The held entries are read
+  from the change log's earlier micro-batches, so it is the only state. Each
+  micro-batch overwrites only its own partition, so a replayed batch after a
+  failure writes the same rows once.
 
 Writes are ordered by ``(inserted_at, message_id)``: a write that is not newer
 than the held one (an older late write, or a repeated delivery of the same
@@ -23,135 +22,69 @@ expired.
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mercato.functions.columns import timestamp_utc
 from mercato.operators.cache import (
     CACHE_LIFETIME_MICROS,
+    PRODUCT_FIELDS,
+    accepted_writes,
+    cache_change_log,
     decode_product_messages,
     rejected_messages,
 )
+from mercato.session import checkpointed
 
-EVENT_SCHEMA = (
-    "event string, sku string, message_id string, event_us long, written_us long, "
-    "expires_us long, name string, price decimal(20,2), description string, upc string"
-)
-STATE_SCHEMA = (
-    "written_us long, message_id string, expires_us long, live boolean, "
-    "name string, price decimal(20,2), description string, upc string"
-)
 CHANGE_SCHEMA = (
     "message_id string, event string, sku string, event_at timestamp, written_at timestamp, "
     "expires_at timestamp, name string, price decimal(20,2), description string, upc string, "
     "batch_id int"
 )
 REJECT_SCHEMA = "message_id string, inserted_at timestamp, reason string, batch_id int"
-_EVENT_COLUMNS = [
-    "event", "sku", "message_id", "event_us", "written_us", "expires_us",
-    "name", "price", "description", "upc",
-]
-
-
-def _cache_updates(lifetime_us: int):
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        (sku,) = key
-        if state.hasTimedOut:
-            written_us, message_id, expires_us, _, name, price, desc, upc = state.get
-            yield pd.DataFrame(
-                [["expire", sku, message_id, expires_us, written_us, expires_us, name, price, desc, upc]],
-                columns=_EVENT_COLUMNS,
-            )
-            # The watermark has passed the expiry, so it rejects any older write too.
-            state.remove()
-            return
-        rows = []
-        for pdf in batches:
-            rows.extend(
-                zip(
-                    pdf["_t"].tolist(),
-                    pdf["message_id"].tolist(),
-                    pdf["name"].tolist(),
-                    pdf["price"].tolist(),
-                    pdf["description"].tolist(),
-                    pdf["upc"].tolist(),
-                )
-            )
-        rows.sort(key=lambda r: (r[0], r[1]))
-        held = (state.get[0], state.get[1]) if state.exists else None
-        # The entry currently in the cache, if its expiry has not been emitted.
-        current = None
-        if state.exists and state.get[3]:
-            h = state.get
-            current = ["upsert", sku, h[1], h[0], h[0], h[2], h[4], h[5], h[6], h[7]]
-        events, seen = [], set()
-        for t, mid, name, price, desc, upc in rows:
-            if (held is not None and (t, mid) <= held) or mid in seen:
-                continue
-            seen.add(mid)
-            if current is not None and t >= current[5]:
-                # The previous entry lapsed before this write arrived.
-                events.append(["expire", sku, current[2], current[5], *current[4:]])
-            current = ["upsert", sku, mid, t, t, t + lifetime_us, name, price, desc, upc]
-            events.append(current)
-        if not events:
-            return
-        last = events[-1]
-        written_us, mid, expires_us = last[4], last[2], last[5]
-        live = expires_us // 1000 > state.getCurrentWatermarkMs()
-        if live:
-            state.update((written_us, mid, expires_us, live, last[6], last[7], last[8], last[9]))
-            state.setTimeoutTimestamp(expires_us // 1000)
-        else:
-            if state.exists:
-                state.remove()
-            events.append(["expire", sku, mid, expires_us, written_us, expires_us, *last[6:]])
-        yield pd.DataFrame(events, columns=_EVENT_COLUMNS)
-
-    return update
-
-
-def cache_events(messages: DataFrame, lifetime_us: int = CACHE_LIFETIME_MICROS) -> DataFrame:
-    """Streaming change events of the cache from a stream of queue messages."""
-    decoded = decode_product_messages_stream(messages)
-    writes = decoded.where(F.col("reason").isNull()).withColumn(
-        "_t", F.unix_micros("inserted_at")
-    )
-    writes = writes.withWatermark("inserted_at", f"{lifetime_us // 1_000_000} seconds")
-    events = writes.select(
-        "sku", "message_id", "inserted_at", "_t", "name", "price", "description", "upc"
-    ).groupBy("sku").applyInPandasWithState(
-        _cache_updates(lifetime_us),
-        EVENT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+
+
+def _newest(writes: DataFrame) -> int | None:
+    """The time of the newest write, in epoch microseconds."""
+    return writes.agg(F.max(F.unix_micros("inserted_at"))).first()[0]
+
+
+def cache_events(messages: DataFrame, earlier: DataFrame, lifetime_us: int = CACHE_LIFETIME_MICROS) -> DataFrame:
+    """Change events of new queue messages, given the ``earlier`` change log."""
+    columns = ["message_id", "sku", "inserted_at", *PRODUCT_FIELDS]
+    order = F.struct("inserted_at", "message_id")
+    known = earlier.where(F.col("event") == "upsert").withColumn("inserted_at", F.col("written_at"))
+    newest = _newest(known)
+    time = F.unix_micros("inserted_at")
+    writes = accepted_writes(decode_product_messages(messages)).select(*columns)
+    if newest is not None:
+        # Entries that the last watermark had passed are gone, and so are writes before it.
+        known = known.where(time > newest - 2 * lifetime_us)
+        writes = writes.where(time >= newest - lifetime_us)
+    held = known.groupBy("sku").agg(F.max_by(F.struct(*columns), order).alias("h")).select("h.*")
+    last = held.select("sku", order.alias("_held"))
+    new = writes.join(last, "sku", "left").where(F.col("_held").isNull() | (order > F.col("_held")))
+    entries = checkpointed(
+        new.select(*columns, F.lit(True).alias("_new")).unionByName(held.withColumn("_new", F.lit(False)))
     )
-    return events.select(
+    end = max(_newest(entries) or 0, newest or 0)
+    latest = entries.groupBy("sku").agg(F.max_by("message_id", order).alias("message_id"))
+    latest = latest.select("message_id", F.lit(True).alias("_latest"))
+    changes = cache_change_log(entries, F.timestamp_micros(F.lit(end)), lifetime_us).drop("sku")
+    events = changes.join(entries.join(latest, "message_id", "left"), "message_id")
+    due = F.col("_latest").isNull() | (F.unix_micros("event_at") <= end - lifetime_us)
+    return events.where(F.when(F.col("event") == "upsert", F.col("_new")).otherwise(due)).select(
         "message_id",
         "event",
         "sku",
-        F.timestamp_micros("event_us").alias("event_at"),
-        F.timestamp_micros("written_us").alias("written_at"),
-        F.timestamp_micros("expires_us").alias("expires_at"),
-        "name",
-        "price",
-        "description",
-        "upc",
+        "event_at",
+        F.col("inserted_at").alias("written_at"),
+        F.timestamp_micros(time + lifetime_us).alias("expires_at"),
+        *PRODUCT_FIELDS,
     )
 
 
-def decode_product_messages_stream(messages: DataFrame) -> DataFrame:
-    """Stream-safe decoding: repeated deliveries are resolved by the state."""
-    return decode_product_messages(messages, dedupe=False)
-
-
 def _write_partition(batch: DataFrame, batch_id: int, path: str) -> None:
     (
         batch.withColumn("batch_id", F.lit(batch_id))
@@ -162,11 +95,18 @@ def _write_partition(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _log_changes(batch: DataFrame, batch_id: int, path: str, lifetime_us: int) -> None:
+    """Write the change events of a micro-batch of messages."""
+    earlier = batch.sparkSession.read.schema(CHANGE_SCHEMA).parquet(path)
+    events = cache_events(batch, earlier.where(F.col("batch_id") < batch_id), lifetime_us)
+    _write_partition(events, batch_id, path)
+
+
 def _quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write the rejects that no earlier micro-batch has written."""
     earlier = batch.sparkSession.read.schema(REJECT_SCHEMA).parquet(path)
     earlier = earlier.where(F.col("batch_id") < batch_id).select("message_id")
-    new = batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
+    new = rejected_messages(decode_product_messages(batch)).join(earlier, "message_id", "left_anti")
     _write_partition(new, batch_id, path)
 
 
@@ -179,19 +119,15 @@ def start_product_cache(
     available_now: bool = True,
 ):
     """Start the quarantine and cache queries; returns both handles."""
-    rejects = rejected_messages(decode_product_messages_stream(messages))
     for path, schema in ((change_log, CHANGE_SCHEMA), (quarantine, REJECT_SCHEMA)):
         empty = messages.sparkSession.createDataFrame([], schema)
         empty.write.mode("append").partitionBy("batch_id").parquet(path)
-    reject_query = rejects.writeStream.foreachBatch(
+    reject_query = messages.writeStream.foreachBatch(
         lambda df, batch_id: _quarantine(df, batch_id, quarantine)
     ).option("checkpointLocation", f"{checkpoint}/quarantine")
-    event_query = (
-        cache_events(messages, lifetime_us)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: _write_partition(df, batch_id, change_log))
-        .option("checkpointLocation", f"{checkpoint}/cache")
-    )
+    event_query = messages.writeStream.foreachBatch(
+        lambda df, batch_id: _log_changes(df, batch_id, change_log, lifetime_us)
+    ).option("checkpointLocation", f"{checkpoint}/cache")
     if available_now:
         reject_query = reject_query.trigger(availableNow=True)
         event_query = event_query.trigger(availableNow=True)

@@ -147,3 +147,32 @@ def test_stream_change_log_is_a_prefix_of_the_batch_log(spark, sf0001, scratch):
     settled = (end - timedelta(hours=37)).replace(tzinfo=None)
     assert {e for e in batch if e[1] == "expire" and e[2] < settled} <= stream
     assert spark.read.parquet(f"{out}/log").where(F.col("event") == "expire").count() > 0
+
+
+def test_cache_events_over_several_batches(spark, scratch):
+    """Late, repeated and lapsed writes; all messages are made up for the test."""
+    import base64
+    from datetime import datetime, timedelta
+
+    import pyarrow as pa
+
+    start, inbox, out = datetime(2025, 1, 1), f"{scratch}/inbox", f"{scratch}/out"
+    batches = [
+        [("a0", "A", 0), ("a1", "A", 40), ("b1", "B", 39)],
+        [("a1", "A", 40), ("a2", "A", 30), ("b2", "B", 60), ("c1", "C", 1)],
+        [("d1", "D", 140)],
+    ]
+    for i, batch in enumerate(batches):
+        body = [base64.b64encode(f'{{"Sku":"{sku}"}}'.encode()).decode() for _, sku, _ in batch]
+        times = pa.array([start + timedelta(hours=h) for _, _, h in batch], pa.timestamp("us", "UTC"))
+        stage(pa.table({"message_id": [m for m, _, _ in batch], "inserted_at": times, "body": body}), inbox, "cache_messages", i)
+        for q in start_product_cache(_file_stream(spark, inbox, "cache_messages"), f"{out}/log", f"{out}/q", f"{out}/ck"):
+            q.awaitTermination()
+            assert not q.lastProgress["stateOperators"], "no Python call per SKU"
+    hours = "cast((unix_micros(event_at) - unix_micros(timestamp'2025-01-01 00:00:00Z')) / 3600000000 as int) h"
+    got = {tuple(r) for r in spark.read.parquet(f"{out}/log").selectExpr("batch_id", "message_id", "event", hours).collect()}
+    assert got == {
+        (0, "a0", "upsert", 0), (0, "a0", "expire", 36), (0, "a1", "upsert", 40), (0, "b1", "upsert", 39),
+        (1, "b2", "upsert", 60),
+        (2, "d1", "upsert", 140), (2, "a1", "expire", 76), (2, "b2", "expire", 96),
+    }
