@@ -4,6 +4,7 @@ All rows are made up for the tests.
 """
 
 import base64
+import glob
 import os
 
 import pyarrow as pa
@@ -16,7 +17,8 @@ from mercato.operators.catalog import join_catalog
 from mercato.operators.export import order_json
 from mercato.operators.tickets import _split_fields
 from mercato.plans import cache, streams
-from mercato.sources.store import SchemaMismatchError, read_store_table
+from mercato.plans.common import queue_high_water_mark
+from mercato.sources.store import SchemaMismatchError, Store, read_store_table
 
 TABLES = [
     "api_requests", "cache_messages", "pick_ticket_files", "eav_attribute",
@@ -61,6 +63,15 @@ def test_streams_over_empty_tables(spark, sf0001, scratch):
         assert query(spark, folder).count() == 0
 
 
+def test_cache_job_over_part_files_keeps_no_state_per_sku(spark, sf0001, scratch):
+    job = streams.product_cache_job(spark, copied(sf0001, scratch, "folder"))
+    end = queue_high_water_mark(Store(spark, sf0001))
+    assert rows(job) == rows(cache.cache_snapshot(spark, sf0001, end).select(*job.columns))
+    checkpoints = os.path.join(spark.conf.get("spark.checkpoint.dir"), "mercato")
+    newest = max(glob.glob(f"{checkpoints}/product-cache-*"), key=os.path.getmtime)
+    assert not glob.glob(f"{newest}/checkpoint/cache/state/*")
+
+
 def test_replaced_and_drifted_part_files_are_errors(spark, sf0001, scratch):
     folder = copied(sf0001, scratch, "folder")
     assert read_store_table(spark, folder, "api_requests").count() > 0
