@@ -123,6 +123,19 @@ def test_ticket_stream_consumes_each_file_once(spark, sf0001, scratch):
     assert len(os.listdir(f"{scratch}/outbox")) == want.count()
 
 
+def test_ticket_batch_parses_its_files_once(spark, sf0001, scratch, monkeypatch):
+    from mercato.streaming.tickets import process_ticket_batch
+
+    parsed, parse = [], tk._parsed
+    monkeypatch.setattr(tk, "_parsed", lambda listing: parsed.append(1) or parse(listing))
+    listing = Store(spark, sf0001).pick_ticket_files
+    tables = TicketTables(f"{scratch}/tickets")
+    process_ticket_batch(listing, 0, tables)
+    assert len(parsed) == 1
+    rejects = spark.read.parquet(tables.quarantine).drop("batch_id")
+    assert rows(rejects) == rows(tk.ticket_rejects(listing))
+
+
 def test_stream_change_log_is_a_prefix_of_the_batch_log(spark, sf0001, scratch):
     from datetime import timedelta
 
