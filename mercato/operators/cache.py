@@ -416,14 +416,15 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
         cands, chains = [], deque()  # chains: expiry and its candidates, by expiry
 
         def exits():
-            rows = [(*now, *cands[i], expiry) for expiry, members in chains for i in members]
-            return pd.DataFrame(rows, columns=["sku", "_c", "_t", "request_id", "_exit"])
+            return [(*now, *cands[i], expiry) for expiry, members in chains for i in members]
 
+        columns = ["sku", "_c", "_t", "request_id", "_exit"]
         for pdf in batches:
+            done = []
             for sku, chunk, t, rid in zip(*(pdf[c].tolist() for c in ("sku", "_c", "_t", "request_id"))):
                 if (sku, chunk) != now:
                     if now:
-                        yield exits()
+                        done.extend(exits())
                     now, window_end, closed = (sku, chunk), chunk * chunk_micros + lifetime_micros, False
                     cands, chains = [], deque()
                 refilled = []
@@ -437,8 +438,10 @@ def _chunk_exits(lifetime_micros: int, chunk_micros: int):
                     closed = t >= window_end
                 if refilled:
                     chains.append((t + lifetime_micros, refilled))
+            if done:
+                yield pd.DataFrame(done, columns=columns)
         if now:
-            yield exits()
+            yield pd.DataFrame(exits(), columns=columns)
 
     return run
 

@@ -339,3 +339,11 @@ def test_only_refused_tickets_are_sent_again(spark, scratch):
     ]
     assert os.listdir(f"{scratch}/outbox") == ["a.csv__T1.json"]
     assert pending(payloads, state).count() == 0
+
+
+def test_closed_loop_returns_one_frame_per_batch():
+    import pandas as pd
+
+    many = pd.DataFrame({"sku": [f"S{i:03d}" for i in range(500)], "_c": 0, "_t": 5, "request_id": range(500)})
+    frames = list(cache_ops._chunk_exits(10, 100)(iter([many])))
+    assert len(frames) == 2 and pd.concat(frames)["_exit"].tolist() == [15] * 500
