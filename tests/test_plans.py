@@ -48,8 +48,9 @@ def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
-def test_messages_are_decoded_once_per_scan(spark, sf0001):
-    plan = plan_of(cache.product_messages_decode(spark, sf0001))
+@pytest.mark.parametrize("query", [cache.product_messages_decode, cache.read_through_products], ids=lambda q: q.__name__)
+def test_messages_are_decoded_once_per_scan(spark, sf0001, query):
+    plan = plan_of(query(spark, sf0001))
     filters = re.findall(r"\) Filter[^\n]*\nInput[^\n]*\nCondition : ([^\n]*)", plan)
     assert filters and not any("unbase64" in f or "parseJson" in f for f in filters)
 
