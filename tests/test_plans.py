@@ -42,7 +42,11 @@ def test_no_python_rows_and_no_pair_explosion(spark, sf0001, query):
         assert bad not in plan, f"{bad} in plan of {query.__name__}"
 
 
-@pytest.mark.parametrize("query", [orders.unknown_sku_order_lines, cache.request_source_counts, cache.cache_hit_rate_by_sku], ids=lambda q: q.__name__)
+@pytest.mark.parametrize(
+    "query",
+    [orders.unknown_sku_order_lines, cache.request_source_counts, cache.cache_hit_rate_by_sku, cache.read_through_stream],
+    ids=lambda q: q.__name__,
+)
 def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
     joins = re.findall(r"(\w+Join)[^\n]*\nLeft keys[^\n]*\nRight keys[^\n]*_cat_sku", plan_of(query(spark, sf0001)))
     assert joins and set(joins) == {"SortMergeJoin"}
