@@ -510,7 +510,8 @@ def closed_loop_read_through(
     its entry expiry. Each pass is a hash repartition plus a sort within
     partitions feeding ``mapInPandas``, which streams through sorted Arrow
     batches, so no group is ever gathered in memory. Unknown SKUs never
-    reach Python.
+    reach Python. What the passes hand on grows with the requests, so hints keep
+    it from being broadcast through the driver.
     """
     base = requests.select("request_id", "sku", "requested_at")
     cat = catalog.select(
@@ -539,12 +540,12 @@ def closed_loop_read_through(
         .mapInPandas(_chunk_entries(), "sku string, _c long, _entry long")
     )
     replay = (
-        known.join(entries, ["sku", "_c"], "inner")
+        known.join(entries.hint("merge"), ["sku", "_c"], "inner")
         .repartition("sku", "_c")
         .sortWithinPartitions(*order)
         .mapInPandas(_chunk_answers(lifetime_micros), "request_id long, source string")
     )
-    out = with_cat.join(replay, "request_id", "left")
+    out = with_cat.join(replay.hint("merge"), "request_id", "left")
     return out.select(
         "request_id",
         "sku",

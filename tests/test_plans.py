@@ -52,6 +52,26 @@ def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
+@pytest.mark.parametrize(
+    "query, key",
+    [
+        (cache.read_through_stream, "_c"),
+        (cache.read_through_stream, "request_id"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_growing_tables_are_merged_at_any_broadcast_limit(spark, sf0001, query, key):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(2**62))
+    try:
+        plan = plan_of(query(spark, sf0001))
+    finally:
+        spark.conf.set(name, usual)
+    joins = re.findall(rf"(\w+Join)[^\n]*\nLeft keys[^\n]*\b{key}#", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("query", [cache.product_messages_decode, cache.read_through_products], ids=lambda q: q.__name__)
 def test_messages_are_decoded_once_per_scan(spark, sf0001, query):
     plan = plan_of(query(spark, sf0001))
