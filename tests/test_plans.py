@@ -57,6 +57,7 @@ def test_repeated_catalog_is_not_broadcast(spark, sf0001, query):
     [
         (cache.read_through_stream, "_c"),
         (cache.read_through_stream, "request_id"),
+        (cache.cache_hit_rate_by_sku, "_c"),
     ],
     ids=lambda x: getattr(x, "__name__", x),
 )
