@@ -28,14 +28,16 @@ from mercato.operators.tickets import assemble_pick_tickets
 from mercato.sinks.delivery import OUTCOME_SCHEMA, deliver, folder_sender, resend_refused
 
 
-def table_stream(spark: SparkSession, base: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base: str, table: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """A store table as a stream of its files, with the declared schema.
 
-    The path is a pattern because only a pattern may name a single file.
+    Micro-batches are filled by size: each reads what earlier ones have kept, so a
+    table of many small files must not take one for every file. The path is a
+    pattern because only a pattern may name a single file.
     """
     return (
         spark.readStream.schema(STORE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(re.sub("t$", "[t]", table_path(base, table)))
     )
 

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from mercato.operators import cache as cache_ops
 from mercato.operators import tickets as tk
@@ -136,6 +137,19 @@ def test_ticket_batch_parses_its_files_once(spark, sf0001, scratch, monkeypatch)
     assert rows(rejects) == rows(tk.ticket_rejects(listing))
 
 
+@pytest.mark.parametrize("table", ["cache_messages", "api_requests"])
+def test_small_files_share_a_micro_batch(spark, sf0001, scratch, table):
+    from mercato.plans.streams import table_stream
+
+    parts = split_table(sf0001, table, 3)
+    for i, part in enumerate(parts):
+        stage(part, f"{scratch}/{table}.parquet", table, i)
+    sizes = []
+    stream = table_stream(spark, scratch, table).writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
+    stream.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [sum(part.num_rows for part in parts)]
+
+
 def test_stream_change_log_is_a_prefix_of_the_batch_log(spark, sf0001, scratch):
     from datetime import timedelta
 
