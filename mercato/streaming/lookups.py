@@ -52,14 +52,15 @@ def answer_batch(
     _write_partition(batch.select("request_id", "requested_at", "sku"), batch_id, log)
     logged = spark.read.schema(REQUEST_SCHEMA).parquet(log)
     touched = logged.where(F.col("batch_id") == batch_id).select(F.col("sku").alias("_sku"))
+    # Both joins merge: SKUs and messages grow with the requests, too many to broadcast.
     history = logged.where(F.col("batch_id") <= batch_id).join(
-        touched.distinct(), F.col("sku").eqNullSafe(F.col("_sku")), "left_semi"
+        touched.distinct().hint("merge"), F.col("sku").eqNullSafe(F.col("_sku")), "left_semi"
     )
     requests = history.drop("batch_id").dropDuplicates(["request_id"])
     _write_partition(closed_loop_read_through(requests, catalog, lifetime_us), batch_id, answers)
     answered = spark.read.schema(ANSWER_SCHEMA).parquet(answers).where(F.col("batch_id") == batch_id)
     earlier = spark.read.schema(MESSAGE_SCHEMA).parquet(messages).where(F.col("batch_id") < batch_id)
-    new = catalog_messages(answered).join(earlier.select("message_id"), "message_id", "left_anti")
+    new = catalog_messages(answered).join(earlier.select("message_id").hint("merge"), "message_id", "left_anti")
     # Written aside first: the queue is read and written by the same job.
     _write_partition(checkpointed(new), batch_id, messages)
 
