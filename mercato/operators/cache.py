@@ -5,15 +5,10 @@ write ``(sku, inserted_at, message_id, product)``. An entry is the latest
 write of its SKU by ``(inserted_at, message_id)`` and lives for a fixed
 lifetime (36 hours) from that write. Hits never extend it.
 
-Everything that needs "the latest write before an instant" is computed with
-time buckets instead of one window per SKU, so a hot SKU is split across
-buckets rather than landing whole in one task:
-
-* a per-(SKU, bucket) aggregate, with partial map-side combine, gives the
-  latest write of every bucket;
-* a window over those aggregates (one row per SKU and active bucket, bounded
-  by the time span, not by the data) carries the latest write forward;
-* a window partitioned by (SKU, bucket) answers within the bucket.
+Everything that needs "the latest write before an instant" works on time
+buckets as wide as the lifetime instead of one window per SKU, so a hot SKU is
+split across buckets rather than landing whole in one task. A live write lies in
+the instant's own bucket or in the one before.
 """
 
 from __future__ import annotations
@@ -281,70 +276,53 @@ def live_entries_per_hour(
 # Read-through ----------------------------------------------------------------
 
 
-def latest_write_asof(
+def live_write_asof(
     requests: DataFrame,
     writes: DataFrame,
-    bucket_micros: int = MICROS_PER_HOUR,
+    lifetime_micros: int = CACHE_LIFETIME_MICROS,
 ) -> DataFrame:
-    """Attach to each request the SKU's latest write at or before its time.
+    """Attach to each request the SKU's latest write at or before its time, if still live.
 
-    ``requests``: ``(request_id, sku, requested_at, ...)``; ``writes``:
+    ``requests``: ``(request_id, sku, requested_at)``; ``writes``:
     ``(sku, inserted_at, message_id, name, price, description, upc)``. The
-    result adds ``w``, a struct of the write (null when there is none).
-    Writes sort before requests at the same instant. Time is cut into
-    buckets: within a request's bucket a window finds the latest earlier
-    write; the latest write of all earlier buckets comes from per-bucket
-    aggregates carried forward per SKU.
+    result adds ``w``, a struct of the write (null when there is none, or when
+    it has expired). Writes sort before requests at the same instant. Time is
+    cut into buckets as wide as the lifetime, and each write goes into its own
+    bucket and the next. What a request's bucket lacks has expired, so one
+    window over it decides, and all comes from a single shuffle.
     """
-    width = F.lit(bucket_micros)
-    req = requests.withColumn("_t", _micros("requested_at")).withColumn(
-        "_b", F.floor(F.col("_t") / width)
-    )
-    wr = writes.withColumn("_t", _micros("inserted_at")).withColumn(
-        "_b", F.floor(F.col("_t") / width)
-    )
-    write_struct = _write_struct()
+    width = F.lit(lifetime_micros)
+    wr = writes.withColumn("_t", _micros("inserted_at")).withColumn("_own", F.floor(F.col("_t") / width))
     write_events = wr.select(
         F.lit(None).cast("long").alias("request_id"),
         "sku",
-        "_b",
+        F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_b"),
         "_t",
         F.lit(0).alias("_kind"),
         F.col("message_id").alias("_mid"),
-        write_struct.alias("_w"),
+        _write_struct().alias("_w"),
     )
-    write_type = write_events.schema["_w"].dataType
-    events = req.select(
+    request_events = requests.withColumn("_t", _micros("requested_at")).select(
         "request_id",
         "sku",
-        "_b",
+        F.floor(F.col("_t") / width).alias("_b"),
         "_t",
         F.lit(1).alias("_kind"),
         F.lit(None).cast("string").alias("_mid"),
-        F.lit(None).cast(write_type).alias("_w"),
-    ).unionByName(write_events)
-    in_bucket = Window.partitionBy("sku", "_b").orderBy("_t", "_kind", "_mid").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    matched = events.withColumn("_in", F.last("_w", ignorenulls=True).over(in_bucket)).where(
-        F.col("_kind") == 1
-    )
-    per_bucket = wr.groupBy("sku", "_b").agg(
-        F.max_by(write_struct, F.struct("inserted_at", "message_id")).alias("_last")
+        F.lit(None).cast(write_events.schema["_w"].dataType).alias("_w"),
     )
-    request_buckets = req.select("sku", "_b").distinct().withColumn(
-        "_last", F.lit(None).cast(write_type)
-    )
-    timeline = per_bucket.unionByName(request_buckets).groupBy("sku", "_b").agg(
-        F.first("_last", ignorenulls=True).alias("_last")
+    so_far = Window.partitionBy("sku", "_b").orderBy("_t", "_kind", "_mid").rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    earlier = Window.partitionBy("sku").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.select(
-        "sku", "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_before")
+    latest = request_events.unionByName(write_events).withColumn(
+        "_latest", F.last("_w", ignorenulls=True).over(so_far)
     )
-    joined = matched.join(carried, ["sku", "_b"], "left")
-    return joined.select(
-        "request_id", F.coalesce(F.col("_in"), F.col("_before")).alias("w")
+    live = F.col("_t") < F.unix_micros(F.col("_latest.written_at")) + width
+    return latest.where(F.col("_kind") == 1).select(
+        "request_id",
+        "sku",
+        F.timestamp_micros("_t").alias("requested_at"),
+        F.when(live, F.col("_latest")).alias("w"),
     )
 
 
@@ -361,11 +339,8 @@ def read_through_products(
     catalog knows the SKU, else 'not_found'.
     """
     base = requests.select("request_id", "sku", "requested_at")
-    found = latest_write_asof(base, writes)
-    live = F.col("w").isNotNull() & (
-        _micros("requested_at") < F.unix_micros(F.col("w.written_at")) + F.lit(lifetime_micros)
-    )
-    answered = base.join(found, "request_id", "left").withColumn("_hit", live)
+    found = live_write_asof(base, writes, lifetime_micros)
+    answered = found.withColumn("_hit", F.col("w").isNotNull())
     cat = catalog.select(
         F.col("sku").alias("_cat_sku"),
         F.struct(*[F.col(c) for c in PRODUCT_FIELDS]).alias("_cat"),

@@ -80,6 +80,11 @@ def test_messages_are_decoded_once_per_scan(spark, sf0001, query):
     assert filters and not any("unbase64" in f or "parseJson" in f for f in filters)
 
 
+def test_requests_are_not_joined_to_their_own_answers(spark, sf0001):
+    plan = plan_of(cache.read_through_products(spark, sf0001))
+    assert "SortMergeJoin" in plan and not re.search(r"Left keys \[1\]: \[request_id#", plan)
+
+
 def test_recent_skus_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(cache.recent_skus(spark, sf0001))
 

@@ -235,6 +235,20 @@ def test_read_through_serves_cached_record(spark):
     assert got[3].source == "not_found" and got[3].name is None
 
 
+def test_live_writes_are_found_over_the_whole_lifetime(spark):
+    w = [(f"m{k}", h, "S1" if k % 2 else "S2", f"n{k}", None) for k, h in enumerate([0, 0, 5, 36, 36, 71, 150, 185, 185, 260])]
+    asked = [(i, h, sku) for i, (h, sku) in enumerate((h, s) for h in range(0, 300, 1) for s in ("S1", "S2", "S3"))]
+    reqs = spark.createDataFrame(
+        [(i, START + timedelta(hours=h), sku) for i, h, sku in asked], "request_id long, requested_at timestamp, sku string"
+    )
+    got = {r.request_id: (r.sku, r.requested_at, r.w and r.w.message_id) for r in cache_ops.live_write_asof(reqs, writes(spark, w)).collect()}
+    at = {r.request_id: r.requested_at for r in reqs.collect()}
+    for i, h, sku in asked:
+        hour, message = max(((x[1], x[0]) for x in w if x[2] == sku and x[1] <= h), default=(-99, None))
+        assert got[i] == (sku, at[i], message if h < hour + 36 else None)
+    assert len(got) == len(asked)
+
+
 def test_closed_loop_sequence(spark):
     catalog = spark.createDataFrame(
         [("S1", "n", Decimal("1.00"), None, None)],
