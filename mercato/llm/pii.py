@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mercato.llm.slices import mapped_texts
+
+SLICE_BYTES = 1 << 20  # of texts, unpacked at once
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Digit runs are taken whole, so no expression tries the same digits twice.
@@ -224,7 +227,6 @@ def redact(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
-        each = (t.as_py() for t in texts)
-        return pa.array((t and redacted(t) for t in each), pa.string())
+        return mapped_texts(texts, redacted, SLICE_BYTES)
 
     return replace(text)

@@ -7,7 +7,7 @@ much of that memory for later tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,21 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def _runs_of(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return runs(sizes, limit)
+
+
 def text_runs(texts: pa.Array, limit: int) -> Iterator[tuple[int, int, list[str]]]:
     """First and last index and texts of runs of at most ``limit`` bytes; null reads as empty."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    for first, last in runs(sizes, limit):
+    for first, last in _runs_of(texts, limit):
         yield first, last, [t or "" for t in texts.slice(first, last - first).to_pylist()]
+
+
+def mapped_texts(texts: pa.Array, change: Callable[[str], str], limit: int) -> pa.Array:
+    """Each text changed, unpacking at most ``limit`` bytes at once; null stays null."""
+    parts = [pa.array([], pa.string())]
+    for first, last in _runs_of(texts, limit):
+        some = texts.slice(first, last - first).to_pylist()
+        parts.append(pa.array([None if t is None else change(t) for t in some], pa.string()))
+    return pa.concat_arrays(parts)

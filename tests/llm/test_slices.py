@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from mercato.llm.slices import runs, text_runs
+from mercato.llm.slices import mapped_texts, runs, text_runs
 
 
 def test_runs_cover_all_items_within_the_limit():
@@ -18,3 +18,9 @@ def test_text_runs_of_sliced_columns():
     got = list(text_runs(texts, 4))
     assert [(a, b) for a, b, _ in got] == [(0, 3), (3, 4), (4, 5)]
     assert [t for _, _, run in got for t in run] == ["aé", "", "", "bcdefg", "h"]
+
+
+def test_mapped_texts_keep_order_and_nulls():
+    texts = pa.array(["skipped", "aé", None, "", "bcdefg", "h"]).slice(1)
+    assert mapped_texts(texts, str.upper, 4).to_pylist() == ["AÉ", None, "", "BCDEFG", "H"]
+    assert mapped_texts(texts.slice(5), str.upper, 4).to_pylist() == []
