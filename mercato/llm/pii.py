@@ -229,4 +229,6 @@ def redact(text: Column) -> Column:
     def replace(texts: pa.Array) -> pa.Array:
         return mapped_texts(texts, redacted, SLICE_BYTES)
 
-    return replace(text)
+    # Every kind holds an at sign or a digit; texts without them are not sent to Python.
+    possible = text.rlike("[@0-9]")
+    return F.when(possible, replace(F.when(possible, text))).otherwise(text)
